@@ -1,0 +1,15 @@
+"""Every job that has a DuckDB statement returns the same rows as the statement."""
+
+import pytest
+
+from compare import assert_same_rows
+from wordloom import plans
+from wordloom.plans import corpus, records
+
+JOBS = {name: getattr(mod, name) for mod in (corpus, records) for name in dir(mod)
+        if name in plans.reference_sql_names()}
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_job_matches_reference_sql(spark, sf_dir, name):
+    assert_same_rows(JOBS[name](spark, sf_dir), plans.reference_sql(name), sf_dir)
