@@ -4,9 +4,9 @@ import pytest
 
 from compare import assert_same_rows
 from wordloom import plans
-from wordloom.plans import corpus, records
+from wordloom.plans import corpus, records, reports
 
-JOBS = {name: getattr(mod, name) for mod in (corpus, records) for name in dir(mod)
+JOBS = {name: getattr(mod, name) for mod in (corpus, records, reports) for name in dir(mod)
         if name in plans.reference_sql_names()}
 
 

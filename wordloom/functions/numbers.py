@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A signed integer in plain ASCII digits, as Java's Integer.parseInt accepts it.
-SIGNED_DIGITS = "^[+-]?[0-9]+$"
+SIGNED_DIGITS = "^[+-]?[0-9]+\\z"
 # An unsigned integer in plain ASCII digits.
-UNSIGNED_DIGITS = "^[0-9]+$"
+UNSIGNED_DIGITS = "^[0-9]+\\z"
 
 
 def parse_int32(text: Column) -> Column:

@@ -193,3 +193,4 @@ def term_count_records(spark: SparkSession, data_dir: str) -> DataFrame:
     record = F.concat(F.col("word"), F.lit("@"), F.col("file_name"), F.lit("\t"),
                       F.col("n").cast("string"), F.lit("/"), F.col("doc_len").cast("string"))
     return dtc.select("word", "file_name", record.alias("record"))
+

@@ -191,8 +191,9 @@ def quarantine_term_count_records(term_count_lines: DataFrame) -> DataFrame:
     key = Window.partitionBy("word", "doc_id")
     conflicts = (
         parsed.where(F.col("word").isNotNull())
-        .where((F.min("n").over(key) != F.max("n").over(key))
-               | (F.min("doc_len").over(key) != F.max("doc_len").over(key)))
+        .withColumn("_conflict", (F.min("n").over(key) != F.max("n").over(key))
+                    | (F.min("doc_len").over(key) != F.max("doc_len").over(key)))
+        .where(F.col("_conflict"))
         .select("file_name", "line_no", "record", F.lit("conflict").alias("reason"))
     )
     return malformed.unionByName(conflicts)
