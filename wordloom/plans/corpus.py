@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.operators import cooccurrence as co
-from wordloom.operators import counts, tfidf, tokens
+from wordloom.operators import approx, counts, graph, tfidf, tokens
+from wordloom.session import new_work_dir
 from wordloom.sources.corpus import attach_collection, distinct_lines
 from wordloom.sources.corpus import read_corpus_lines as _read_corpus_lines
 from wordloom.sources.tables import read_table
@@ -194,3 +195,82 @@ def term_count_records(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.col("n").cast("string"), F.lit("/"), F.col("doc_len").cast("string"))
     return dtc.select("word", "file_name", record.alias("record"))
 
+
+
+# ----------------------------------------------------------------------------------------
+# Counts merged from stored partial tables
+# ----------------------------------------------------------------------------------------
+
+def utc_day(ts):
+    """Calendar day of a timestamp in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
+def merge_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word counts kept as one stored table per arrival day, then merged by summing per word.
+
+    The per-day tables are the folders of one table partitioned by ``day``; a day can be
+    rewritten or added alone, and the merge reads whatever days are stored.
+    """
+    by_day = tokens.words(lines(spark, data_dir).withColumn("day", utc_day(F.col("arrived_at"))), keep=("day",))
+    path = new_work_dir(spark, "daily_word_counts")
+    by_day.groupBy("day", "word").agg(F.count("*").alias("n")).write.partitionBy("day").parquet(path)
+    return counts.merge_counts(spark.read.parquet(path).select("word", "n"), ["word"])
+
+
+def merge_stripes(spark: SparkSession, data_dir: str, neighbors: int = 2) -> DataFrame:
+    """Co-occurrence stripes stored per collection (unlabelled files form one more batch), merged."""
+    labelled = labelled_lines(spark, data_dir)
+    pairs = tokens.context_pairs(labelled, neighbors, ids=("collection",))
+    per_batch = co.build_stripes(pairs.select(F.col("collection").alias("batch"), "word", "neighbor")
+                                 .withColumn("_key", F.struct("batch", "word")), "_key", "neighbor")
+    path = new_work_dir(spark, "collection_stripes")
+    per_batch.select("_key.batch", "_key.word", "stripe").write.partitionBy("batch").parquet(path)
+    return co.merge_stripes(spark.read.parquet(path).select("word", "stripe"))
+
+
+# ----------------------------------------------------------------------------------------
+# Approximate summaries
+# ----------------------------------------------------------------------------------------
+
+def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct(tokens.words(lines(spark, data_dir)), "word").withColumnRenamed("est", "est_words")
+
+
+def approx_frequent_words(spark: SparkSession, data_dir: str, support: float = 0.001,
+                          error: float = 0.0001) -> DataFrame:
+    return approx.frequent_items(tokens.words(lines(spark, data_dir)), "word", support, error)
+
+
+def approx_word_counts(spark: SparkSession, data_dir: str, epsilon: float = 0.0001) -> DataFrame:
+    return approx.count_min_estimates(tokens.words(lines(spark, data_dir)), "word", epsilon)
+
+
+def near_duplicate_files(spark: SparkSession, data_dir: str, min_jaccard: float = 0.8) -> DataFrame:
+    """Pairs of files whose token sets nearly coincide (MinHash LSH, exact Jaccard reported)."""
+    members = tokens.words(lines(spark, data_dir), keep=("file_name",))
+    pairs = approx.similar_sets(members, "file_name", "word", min_jaccard)
+    return pairs.select(F.col("set_a").alias("file_a"), F.col("set_b").alias("file_b"), "jaccard")
+
+
+# ----------------------------------------------------------------------------------------
+# Graphs over word statistics
+# ----------------------------------------------------------------------------------------
+
+def cooccurrence_word_rank(spark: SparkSession, data_dir: str, neighbors: int = 2) -> DataFrame:
+    """PageRank of cleaned words over the co-occurrence graph (self and empty neighbours dropped)."""
+    cooc = co.cooccurrence_count(lines(spark, data_dir), neighbors)
+    edges = cooc.where((F.col("neighbor") != "") & (F.col("neighbor") != F.col("word"))).select(
+        F.col("word").alias("src"), F.col("neighbor").alias("dst"), F.col("n").cast("double").alias("weight"))
+    nodes = cooc.select(F.col("word").alias("node")).unionByName(edges.select(F.col("dst").alias("node")))
+    return graph.pagerank(nodes, edges).select(F.col("node").alias("word"), "rank")
+
+
+def bigram_word_components(spark: SparkSession, data_dir: str, min_count: int = 2) -> DataFrame:
+    """Components of the graph linking tokens whose adjacent pairs occur ``min_count`` times."""
+    bc = counts.bigram_count(lines(spark, data_dir)).where(F.col("word") != F.col("next_word"))
+    undirected = bc.select(F.least("word", "next_word").alias("a"), F.greatest("word", "next_word").alias("b"), "n")
+    edges = undirected.groupBy("a", "b").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count).select("a", "b")
+    labels = graph.connected_components(edges)
+    sizes = labels.groupBy("component").agg(F.count("*").alias("size"))
+    return labels.join(sizes, "component").select(F.col("node").alias("word"), "component", "size")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.functions.numbers import parse_int32
-from wordloom.operators import groups, tfidf
+from wordloom.operators import approx, groups, tfidf
+from wordloom.session import new_work_dir
 from wordloom.sources import records as rec
 from wordloom.sources.tables import read_table
 
@@ -144,3 +145,15 @@ def term_count_scores(term_count_lines_df: DataFrame) -> DataFrame:
         .select("word", "doc_id", "df", "n_docs", "n", "doc_len", "n_text", "doc_len_text",
                 tf.alias("tf"), tfidf.score(tf, F.col("df"), F.col("n_docs")).alias("tfidf"))
     )
+
+
+def merge_zip_mean_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean per zip computed only from stored per-batch-file (total, n) states."""
+    path = new_work_dir(spark, "zip_mean_states")
+    zip_mean_states(spark, data_dir).write.partitionBy("file_name").parquet(path)
+    return groups.merge_mean_states(spark.read.parquet(path), ["zip"])
+
+
+def approx_zip_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact count and approximate median and 90th percentile of house values per zip."""
+    return approx.group_quantiles(read_house_records(spark, data_dir), ["zip"], "value", {"p50": 0.5, "p90": 0.9})
