@@ -62,13 +62,14 @@ def _reject_reason(fields: Column, layout: Layout) -> Column:
     return reason
 
 
-def parse_delimited(lines: DataFrame, layout: Layout, keys: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
+def parse_delimited(lines: DataFrame, layout: Layout, keys: tuple[str, ...] = ("file_name", "line_no"),
+                    dedupe: bool = True) -> DataFrame:
     """Parse each distinct line: key columns, ``line``, the typed fields and ``reason``.
 
     ``reason`` is null for valid lines. Rows repeated under the same key are copies of one
-    delivered line and are read once.
+    delivered line and are read once (pass ``dedupe=False`` when the caller already did).
     """
-    distinct = lines.dropDuplicates(list(keys)) if keys else lines
+    distinct = lines.dropDuplicates(list(keys)) if keys and dedupe else lines
     fields = F.col("_fields")
     typed = []
     for f in layout.fields:
