@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordloom.operators.tokens import bigrams, tokenize, words
+from wordloom.session import cut_lineage
 
 
 def word_count(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -120,7 +121,7 @@ def sorted_word_counts(lines: DataFrame, line_col: str = "line") -> DataFrame:
     The sorted counts are checkpointed so that the rank computation and the final ordered
     read see the same partitions.
     """
-    ordered = word_count(lines, line_col).orderBy("word").checkpoint()
+    ordered = cut_lineage(word_count(lines, line_col).orderBy("word"))
     return with_global_rank(ordered).select("rank", "word", "n").orderBy("word")
 
 

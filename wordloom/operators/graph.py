@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordloom.session import checkpoint_root
+from wordloom.session import cut_lineage
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
@@ -21,17 +21,15 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     probabilities are weights normalised per source. Iterates until the L1 change is below
     ``tol``. Output ``node, rank`` summing to 1.
     """
-    spark = nodes.sparkSession
-    checkpoint_root(spark)
-    nodes = nodes.select("node").distinct().checkpoint()
+    nodes = cut_lineage(nodes.select("node").distinct())
     m = nodes.count()
     if m == 0:
         return nodes.withColumn("rank", F.lit(0.0))
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
-    probs = edges.join(out_weight, "src").select(
-        "src", "dst", (F.col("weight") / F.col("_out")).alias("p")).checkpoint()
-    sources = out_weight.select(F.col("src").alias("node")).checkpoint()
-    ranks = nodes.withColumn("rank", F.lit(1.0 / m)).checkpoint()
+    probs = cut_lineage(edges.join(out_weight, "src").select(
+        "src", "dst", (F.col("weight") / F.col("_out")).alias("p")))
+    sources = cut_lineage(probs.select(F.col("src").alias("node")).distinct())
+    ranks = cut_lineage(nodes.withColumn("rank", F.lit(1.0 / m)))
     for _ in range(max_iter):
         dangling = ranks.join(sources, "node", "left_anti").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
         inflow = probs.join(ranks.withColumnRenamed("node", "src"), "src").groupBy("dst").agg(
@@ -39,7 +37,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
         new = nodes.join(inflow.withColumnRenamed("dst", "node"), "node", "left").select(
             "node",
             (F.lit((1 - damping) / m) + damping * (F.coalesce("_in", F.lit(0.0)) + dangling / m)).alias("rank"),
-        ).checkpoint()
+        )
+        new = cut_lineage(new)
         change = new.join(ranks.withColumnRenamed("rank", "_old"), "node").agg(
             F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]
         ranks = new
@@ -56,11 +55,9 @@ def connected_components(edges: DataFrame, max_iter: int = 100) -> DataFrame:
     every node then jumps to its label's label, which halves long chains. Stops when no
     label changes. Output ``node, component``.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    both = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))).distinct().checkpoint()
-    labels = both.select(F.col("src").alias("node")).distinct().withColumn("component", F.col("node")).checkpoint()
+    both = cut_lineage(edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
+        edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))).distinct())
+    labels = cut_lineage(both.select(F.col("src").alias("node")).distinct().withColumn("component", F.col("node")))
     for _ in range(max_iter):
         offers = both.join(labels.withColumnRenamed("node", "src"), "src").groupBy("dst").agg(
             F.min("component").alias("_offer"))
@@ -68,7 +65,8 @@ def connected_components(edges: DataFrame, max_iter: int = 100) -> DataFrame:
             "node", F.least("component", F.coalesce("_offer", F.col("component"))).alias("component"))
         jumped = stepped.join(
             stepped.select(F.col("node").alias("component"), F.col("component").alias("_up")), "component", "left"
-        ).select("node", F.least("component", F.coalesce("_up", F.col("component"))).alias("component")).checkpoint()
+        ).select("node", F.least("component", F.coalesce("_up", F.col("component"))).alias("component"))
+        jumped = cut_lineage(jumped)
         changed = jumped.join(labels.withColumnRenamed("component", "_old"), "node").where(
             F.col("component") != F.col("_old")).limit(1).count()
         labels = jumped

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordloom.operators.counts import top_k_per_group
+from wordloom.sources.sinks import materialize
 from wordloom.operators.tokens import words
 
 
@@ -89,42 +90,46 @@ def cosine_pairs(vectors: DataFrame, threshold: float = 0.8, doc_col: str = "fil
     suffix of norm < t stays below t). Only prefix entries are joined to find candidates,
     so words common to many documents mostly stay out of the join. Each candidate's exact
     cosine is then summed by expanding the vector with fewer dimensions and looking its
-    entries up in the other.
+    entries up in the other. Documents and dimensions are replaced by numeric ids first so
+    that the large joins compare longs, not strings.
 
     Output: ``file_a, file_b, cosine`` with ``file_a < file_b``.
     """
-    v = vectors.select(F.col(doc_col).alias("doc"), F.col(dim_col).alias("dim"),
-                       F.col(weight_col).cast("double").alias("w")).where(F.col("w") != 0)
-    norms = v.groupBy("doc").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("_norm"),
-                                 F.count("*").alias("_size"))
-    dim_freq = v.groupBy("dim").agg(F.count("*").alias("_dim_df"))
+    v = materialize(vectors.select(F.col(doc_col).alias("doc"), F.col(dim_col).alias("dim"),
+                                   F.col(weight_col).cast("double").alias("w")).where(F.col("w") != 0),
+                    "cosine_vectors")
+    docs = materialize(
+        v.groupBy("doc").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("_norm"), F.count("*").alias("_size"))
+        .withColumn("doc_id", F.monotonically_increasing_id()), "cosine_docs")
+    dims = materialize(v.groupBy("dim").agg(F.count("*").alias("_dim_df"))
+                       .withColumn("dim_id", F.monotonically_increasing_id()), "cosine_dims")
     unit = (
-        v.join(norms, "doc").join(dim_freq, "dim")
-        .select("doc", "dim", (F.col("w") / F.col("_norm")).alias("u"), "_dim_df", "_size")
+        v.join(docs, "doc").join(dims, "dim")
+        .select("doc_id", "dim_id", (F.col("w") / F.col("_norm")).alias("u"), "_dim_df", "_size")
     )
-    # Suffix norm at each entry: sum of squares of this entry and everything after it in
-    # global order (descending dimension frequency last). The prefix keeps entries whose
-    # own suffix (this one included) still reaches the threshold.
-    order = Window.partitionBy("doc").orderBy(F.col("_dim_df").desc(), F.col("dim").desc()).rowsBetween(
+    # Running sum of squares from the end of the global order: the norm of the suffix that
+    # starts at each entry. An entry is in the prefix while that suffix still reaches t.
+    order = Window.partitionBy("doc_id").orderBy(F.col("_dim_df").desc(), F.col("dim_id").desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    with_suffix = unit.withColumn("_suffix_sq", F.sum(F.col("u") * F.col("u")).over(order))
-    prefix = with_suffix.where(F.col("_suffix_sq") >= threshold * threshold - 1e-12).select("doc", "dim", "_size")
-    a = prefix.select(F.col("doc").alias("doc_a"), "dim", F.col("_size").alias("size_a"))
-    b = prefix.select(F.col("doc").alias("doc_b"), "dim", F.col("_size").alias("size_b"))
-    candidates = (
-        a.join(b, "dim").where(F.col("doc_a") < F.col("doc_b"))
-        .select("doc_a", "doc_b", "size_a", "size_b").distinct()
-    )
-    # Expand the smaller vector of each candidate pair and probe the larger one.
-    small_first = candidates.select(
-        F.when(F.col("size_a") <= F.col("size_b"), F.col("doc_a")).otherwise(F.col("doc_b")).alias("probe"),
-        F.when(F.col("size_a") <= F.col("size_b"), F.col("doc_b")).otherwise(F.col("doc_a")).alias("other"),
-        "doc_a", "doc_b",
-    )
-    entries = unit.select("doc", "dim", "u")
-    expanded = small_first.join(entries.withColumnRenamed("doc", "probe"), "probe")
+    entries = materialize(unit.withColumn("_suffix_sq", F.sum(F.col("u") * F.col("u")).over(order)),
+                          "cosine_entries")
+    prefix = entries.where(F.col("_suffix_sq") >= threshold * threshold - 1e-12).select("doc_id", "dim_id", "_size")
+    a = prefix.select(F.col("doc_id").alias("a"), "dim_id", F.col("_size").alias("size_a"))
+    b = prefix.select(F.col("doc_id").alias("b"), "dim_id", F.col("_size").alias("size_b"))
+    candidates = a.join(b, "dim_id").where(F.col("a") < F.col("b")).select("a", "b", "size_a", "size_b").distinct()
+    small_a = F.col("size_a") <= F.col("size_b")
+    probes = candidates.select(
+        "a", "b",
+        F.when(small_a, F.col("a")).otherwise(F.col("b")).alias("probe"),
+        F.when(small_a, F.col("b")).otherwise(F.col("a")).alias("other"))
+    lookup = entries.select("doc_id", "dim_id", "u")
+    expanded = probes.join(lookup.withColumnRenamed("doc_id", "probe"), "probe")
     matched = expanded.join(
-        entries.select(F.col("doc").alias("other"), "dim", F.col("u").alias("u_other")), ["other", "dim"])
-    dots = matched.groupBy("doc_a", "doc_b").agg(F.sum(F.col("u") * F.col("u_other")).alias("cosine"))
-    return dots.where(F.col("cosine") >= threshold).select(
-        F.col("doc_a").alias("file_a"), F.col("doc_b").alias("file_b"), "cosine")
+        lookup.select(F.col("doc_id").alias("other"), "dim_id", F.col("u").alias("u_other")), ["other", "dim_id"])
+    dots = matched.groupBy("a", "b").agg(F.sum(F.col("u") * F.col("u_other")).alias("cosine")).where(
+        F.col("cosine") >= threshold)
+    names = docs.select("doc_id", "doc")
+    named = (dots.join(names.withColumnRenamed("doc_id", "a").withColumnRenamed("doc", "name_a"), "a")
+             .join(names.withColumnRenamed("doc_id", "b").withColumnRenamed("doc", "name_b"), "b"))
+    return named.select(
+        F.least("name_a", "name_b").alias("file_a"), F.greatest("name_a", "name_b").alias("file_b"), "cosine")

@@ -62,3 +62,20 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, not yet existing folder under the shared checkpoint folder."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/wordloom/{purpose}-{uuid.uuid4().hex}"
+
+
+def cut_lineage(df):
+    """Checkpoint ``df`` into the shared checkpoint folder, computing it only once.
+
+    A reliable checkpoint writes the data in a second job; persisting first lets that job
+    read the persisted blocks instead of recomputing the plan. The returned DataFrame keeps
+    the partitioning and ordering of ``df`` and reads only the checkpoint files.
+    """
+    from pyspark import StorageLevel
+
+    checkpoint_root(df.sparkSession)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
