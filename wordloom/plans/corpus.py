@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.operators import cooccurrence as co
-from wordloom.operators import approx, counts, graph, tfidf, tokens
+from wordloom.operators import approx, counts, graph, ml, tfidf, tokens
 from wordloom.session import new_work_dir
+from wordloom.sources.sinks import materialize
 from wordloom.sources.corpus import attach_collection, distinct_lines
 from wordloom.sources.corpus import read_corpus_lines as _read_corpus_lines
 from wordloom.sources.tables import read_table
@@ -274,3 +275,44 @@ def bigram_word_components(spark: SparkSession, data_dir: str, min_count: int =
     labels = graph.connected_components(edges)
     sizes = labels.groupBy("component").agg(F.count("*").alias("size"))
     return labels.join(sizes, "component").select(F.col("node").alias("word"), "component", "size")
+
+
+# ----------------------------------------------------------------------------------------
+# Learned models
+# ----------------------------------------------------------------------------------------
+
+def file_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per token occurrence: ``file_name, word``."""
+    return tokens.words(lines(spark, data_dir), keep=("file_name",))
+
+
+def naive_bayes_collection_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Naive Bayes model of a file's collection from its token counts, stored as a table."""
+    model = ml.naive_bayes_model(catalogue(spark, data_dir), file_tokens(spark, data_dir))
+    return materialize(model, "naive_bayes_collection_model")
+
+
+def naive_bayes_collection_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted collection of every catalogued file, labelled or not."""
+    cat = catalogue(spark, data_dir)
+    model = naive_bayes_collection_model(spark, data_dir)
+    predicted = ml.naive_bayes_predict(model, cat, file_tokens(spark, data_dir))
+    return cat.select("file_name", "collection").join(predicted, "file_name").select(
+        "file_name", "collection", "predicted", "score")
+
+
+def tfidf_file_kmeans(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
+    """Clusters of corpus files by cosine similarity of their TF-IDF vectors."""
+    return ml.spherical_kmeans(tf_idf(spark, data_dir), k)
+
+
+def cooccurrence_word_vectors(spark: SparkSession, data_dir: str, dim: int = 64) -> DataFrame:
+    """Dense unit vectors of cleaned words from their positive PMI with non-empty neighbours."""
+    cooc = co.cooccurrence_count(lines(spark, data_dir)).where(F.col("neighbor") != "")
+    return ml.random_projection_vectors(ml.ppmi(cooc), dim)
+
+
+def file_topics(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
+    """Topic mixture of every file with tokens, from LDA over its word counts."""
+    dtc = doc_term_counts(spark, data_dir).select("file_name", "word", "n")
+    return ml.lda_topics(dtc, k)
