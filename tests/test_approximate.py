@@ -67,7 +67,7 @@ def test_approx_zip_quantiles_rank_bounds(spark, sf_dir):
 def test_near_duplicate_files_against_all_pairs(spark, small_dir):
     sets = defaultdict(set)
     for r in corpus.tokenize_lines(spark, small_dir).join(
-            corpus.lines(spark, small_dir).select("line_id", "file_name"), "line_id").collect():
+            corpus.lines(spark, small_dir, "file_name").select("line_id", "file_name"), "line_id").collect():
         sets[r.file_name].add(r.word)
     names = sorted(sets)
     truth = {}

@@ -19,9 +19,9 @@ from wordloom.sources.corpus import read_corpus_lines as _read_corpus_lines
 from wordloom.sources.tables import read_table
 
 
-def lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct delivered lines."""
-    return distinct_lines(read_table(spark, data_dir, "text_lines"))
+def lines(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Distinct delivered lines with ``line_id`` and ``columns`` (default: ``line``)."""
+    return distinct_lines(read_table(spark, data_dir, "text_lines"), columns or ("line",))
 
 
 def catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +98,7 @@ def top_neighbors(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
 
 def labelled_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct lines with their file's collection (null when unlabelled or uncatalogued)."""
-    return attach_collection(lines(spark, data_dir).select("file_name", "line_id", "line"), catalogue(spark, data_dir))
+    return attach_collection(lines(spark, data_dir, "file_name", "line"), catalogue(spark, data_dir))
 
 
 def word_count_by_collection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +115,7 @@ def top_words_per_collection(spark: SparkSession, data_dir: str, k: int = 20) ->
 
 def orphan_corpus_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files with lines but no catalogue entry: ``file_name, n_lines, first_written, last_written``."""
-    per_file = lines(spark, data_dir).groupBy("file_name").agg(
+    per_file = lines(spark, data_dir, "file_name", "written_at").groupBy("file_name").agg(
         F.count("*").alias("n_lines"), F.min("written_at").alias("first_written"),
         F.max("written_at").alias("last_written"))
     return per_file.join(catalogue(spark, data_dir).select("file_name"), "file_name", "left_anti")
@@ -127,7 +127,7 @@ def file_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     Token and distinct-word counts come from (file, word) counts, so a file holding a large
     share of the corpus is reduced inside each task before any per-file grouping.
     """
-    distinct = lines(spark, data_dir)
+    distinct = lines(spark, data_dir, "file_name", "line", "written_at")
     per_file_lines = distinct.groupBy("file_name").agg(
         F.count("*").alias("n_lines"), F.min("written_at").alias("first_written"),
         F.max("written_at").alias("last_written"))
@@ -156,7 +156,7 @@ def file_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----------------------------------------------------------------------------------------
 
 def doc_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tfidf.doc_term_counts(lines(spark, data_dir))
+    return tfidf.doc_term_counts(lines(spark, data_dir, "file_name", "line"))
 
 
 def corpus_size(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,7 +213,7 @@ def merge_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     The per-day tables are the folders of one table partitioned by ``day``; a day can be
     rewritten or added alone, and the merge reads whatever days are stored.
     """
-    by_day = tokens.words(lines(spark, data_dir).withColumn("day", utc_day(F.col("arrived_at"))), keep=("day",))
+    by_day = tokens.words(lines(spark, data_dir, "arrived_at", "line").withColumn("day", utc_day(F.col("arrived_at"))), keep=("day",))
     path = new_work_dir(spark, "daily_word_counts")
     by_day.groupBy("day", "word").agg(F.count("*").alias("n")).write.partitionBy("day").parquet(path)
     return counts.merge_counts(spark.read.parquet(path).select("word", "n"), ["word"])
@@ -249,7 +249,7 @@ def approx_word_counts(spark: SparkSession, data_dir: str, epsilon: float = 0.00
 
 def near_duplicate_files(spark: SparkSession, data_dir: str, min_jaccard: float = 0.8) -> DataFrame:
     """Pairs of files whose token sets nearly coincide (MinHash LSH, exact Jaccard reported)."""
-    members = tokens.words(lines(spark, data_dir), keep=("file_name",))
+    members = tokens.words(lines(spark, data_dir, "file_name", "line"), keep=("file_name",))
     pairs = approx.similar_sets(members, "file_name", "word", min_jaccard)
     return pairs.select(F.col("set_a").alias("file_a"), F.col("set_b").alias("file_b"), "jaccard")
 
@@ -283,7 +283,7 @@ def bigram_word_components(spark: SparkSession, data_dir: str, min_count: int =
 
 def file_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per token occurrence: ``file_name, word``."""
-    return tokens.words(lines(spark, data_dir), keep=("file_name",))
+    return tokens.words(lines(spark, data_dir, "file_name", "line"), keep=("file_name",))
 
 
 def naive_bayes_collection_model(spark: SparkSession, data_dir: str) -> DataFrame:

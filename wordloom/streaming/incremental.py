@@ -40,7 +40,7 @@ def apply_daily_word_counts(spark: SparkSession, text_lines: DataFrame, state_di
     applied = sorted(table.applied_labels())
     dated = text_lines.withColumn("batch", utc_day(F.col("arrived_at")).cast("string"))
     pending = dated.where(~F.col("batch").isin(applied)) if applied else dated
-    deltas = tokens.words(distinct_lines(pending), keep=("batch",)).groupBy("batch", "word").agg(
+    deltas = tokens.words(distinct_lines(pending, ["batch", "line"]), keep=("batch",)).groupBy("batch", "word").agg(
         F.count("*").alias("n"))
     staged_path = new_work_dir(spark, "staged_daily_counts")
     deltas.write.partitionBy("batch").parquet(staged_path)

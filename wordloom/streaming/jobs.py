@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from wordloom.operators import groups, tokens
 from wordloom.session import new_work_dir
 from wordloom.sources import records as rec
+from wordloom.sources.corpus import distinct_lines
 from wordloom.sources.tables import SCHEMAS, read_table, table_path
 from wordloom.streaming.store import KeyedTable
 
@@ -214,5 +215,6 @@ def streaming_relative_frequency(spark: SparkSession, data_dir: str) -> DataFram
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct corpus lines that arrived too late for their hourly window (batch form)."""
-    lines = read_table(spark, data_dir, "text_lines").dropDuplicates(["line_id"])
+    lines = distinct_lines(read_table(spark, data_dir, "text_lines"),
+                           ["file_name", "line_no", "written_at", "arrived_at"])
     return late_lines(lines)
