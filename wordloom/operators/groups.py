@@ -2,8 +2,8 @@
 
 Means are carried as (total, count) states: partial aggregation inside each task, a shuffle
 of one state per key and task, and a final merge. Truncating means divide the 64-bit total
-by the count toward zero (``div``) and then widen to double, as the original jobs printed
-them: 100 and 201 give 150.0; -3 and -4 give -3.0.
+by the count toward zero (``div``) and then widen to double, the established format of
+these reports: 100 and 201 give 150.0; -3 and -4 give -3.0.
 """
 
 from __future__ import annotations

@@ -1,6 +1,6 @@
 """Term weighting over documents: term counts, document frequency, TF-IDF and what builds on it.
 
-TF-IDF follows the original jobs' rule: ``tfidf = tf * log10(D / df)``, except that a word
+TF-IDF follows this rule: ``tfidf = tf * log10(D / df)``, except that a word
 found in every document keeps its term frequency (``tfidf = tf``) instead of scoring 0.
 There is no smoothing or normalisation, so MLlib's IDF is not a substitute.
 
