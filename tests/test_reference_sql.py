@@ -1,5 +1,7 @@
 """Every job that has a DuckDB statement returns the same rows as the statement."""
 
+import os
+
 import pytest
 
 from compare import assert_same_rows
@@ -14,3 +16,9 @@ JOBS = {name: getattr(mod, name) for mod in (corpus, records, reports, increment
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_matches_reference_sql(spark, sf_dir, name):
     assert_same_rows(JOBS[name](spark, sf_dir), plans.reference_sql(name), sf_dir)
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_job_matches_reference_sql_on_odd_rows(spark, data_root, name):
+    odd = os.path.join(data_root, "odd")
+    assert_same_rows(JOBS[name](spark, odd), plans.reference_sql(name), odd)
