@@ -25,27 +25,31 @@ MEAN_STATES = T.StructType([T.StructField("zip", T.StringType()), T.StructField(
                             T.StructField("n", T.LongType())])
 
 
-def _apply_staged(table: KeyedTable, staged_path: str, batch_col: str, labels: list[str]) -> None:
-    spark = table.spark
-    entries = table.ledger()
-    staged = spark.read.parquet(staged_path) if labels else None
-    for label in labels:
-        delta = staged.where(F.col(batch_col) == label).drop(batch_col)
-        entries = table.apply(delta, label, entries)
-
-
-def apply_daily_word_counts(spark: SparkSession, text_lines: DataFrame, state_dir: str) -> KeyedTable:
-    """Upsert the word counts of each arrival day (UTC) into the table under ``state_dir``."""
+def apply_daily_word_counts(spark: SparkSession, text_lines: DataFrame, state_dir: str,
+                            days_per_commit: int = 7) -> KeyedTable:
+    """Upsert the word counts of each arrival day (UTC) into the table under ``state_dir``.
+
+    Days already in the ledger are skipped with an anti-join. Pending days are applied in
+    ascending order, up to ``days_per_commit`` consecutive days per table rewrite (counts
+    add up in any order, so a backlog costs few rewrites); every day gets its own ledger
+    row, so a re-run or a resumed run applies exactly the days still missing.
+    """
     table = KeyedTable(spark, f"{state_dir}/word_counts", ["word"], WORD_COUNTS, merge="add")
-    applied = sorted(table.applied_labels())
+    done = table.ledger_table().select(F.col("label").alias("batch"))
     dated = text_lines.withColumn("batch", utc_day(F.col("arrived_at")).cast("string"))
-    pending = dated.where(~F.col("batch").isin(applied)) if applied else dated
+    pending = dated.join(done, "batch", "left_anti")
     deltas = tokens.words(distinct_lines(pending, ["batch", "line"]), keep=("batch",)).groupBy("batch", "word").agg(
         F.count("*").alias("n"))
     staged_path = new_work_dir(spark, "staged_daily_counts")
     deltas.write.partitionBy("batch").parquet(staged_path)
     labels = sorted(r.batch for r in pending.select("batch").distinct().collect())
-    _apply_staged(table, staged_path, "batch", labels)
+    entries = table.ledger()
+    if labels:
+        staged = spark.read.parquet(staged_path)
+        for start in range(0, len(labels), days_per_commit):
+            group = labels[start:start + days_per_commit]
+            delta = staged.where(F.col("batch").isin(group)).groupBy("word").agg(F.sum("n").alias("n"))
+            entries = table.apply_group(delta, group, entries)
     return table
 
 
@@ -56,22 +60,34 @@ def incremental_word_count(spark: SparkSession, data_dir: str, state_dir: str |
     return table.read()
 
 
-def apply_house_batches(spark: SparkSession, house_lines: DataFrame, state_dir: str) -> KeyedTable:
-    """Upsert per-zip (total, n) states of each house file, in ascending file order.
+def apply_house_batches(spark: SparkSession, house_lines: DataFrame, state_dir: str,
+                        files_per_commit: int = 64) -> KeyedTable:
+    """Upsert per-zip (total, n) states of newly loaded house files, in ascending file order.
 
-    Invalid lines of the applied files are written with their reason under
-    ``<state_dir>/rejected``.
+    Files already in the ledger are removed from the input with an anti-join against it.
+    Pending files are applied in groups of up to ``files_per_commit`` consecutive files:
+    totals and counts add up in any order, so one snapshot per group gives the same table
+    as one per file while keeping the number of table rewrites small when many files
+    arrive at once. Every file still gets its own ledger row. Invalid lines of the applied
+    files are written with their reason under ``<state_dir>/rejected``.
     """
     table = KeyedTable(spark, f"{state_dir}/zip_states", ["zip"], MEAN_STATES, merge="add")
-    applied = sorted(table.applied_labels())
-    pending = house_lines.where(~F.col("file_name").isin(applied)) if applied else house_lines
+    done = table.ledger_table().select(F.col("label").alias("file_name"))
+    pending = house_lines.join(done, "file_name", "left_anti")
     parsed = rec.parse_delimited(pending, rec.HOUSE_LAYOUT)
     rec.rejected_records(parsed).write.mode("append").parquet(f"{state_dir}/rejected")
     states = groups.mean_states(rec.valid_records(parsed, rec.HOUSE_LAYOUT), ["file_name", "zip"], "value")
     staged_path = new_work_dir(spark, "staged_zip_states")
     states.write.partitionBy("file_name").parquet(staged_path)
     labels = sorted(r.file_name for r in pending.select("file_name").distinct().collect())
-    _apply_staged(table, staged_path, "file_name", labels)
+    entries = table.ledger()
+    if labels:
+        staged = spark.read.parquet(staged_path)
+        for start in range(0, len(labels), files_per_commit):
+            group = labels[start:start + files_per_commit]
+            delta = staged.where(F.col("file_name").isin(group)).groupBy("zip").agg(
+                F.sum("total").alias("total"), F.sum("n").alias("n"))
+            entries = table.apply_group(delta, group, entries)
     return table
 
 

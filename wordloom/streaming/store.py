@@ -76,6 +76,37 @@ class KeyedTable:
             (F.coalesce(F.col(f"_old_{v}"), F.lit(0)) + F.coalesce(F.col(f"_new_{v}"), F.lit(0)))
             .cast(self.schema[v].dataType).alias(v) for v in self.values])
 
+    def ledger_table(self) -> DataFrame:
+        """The ledger as a DataFrame, for anti-joins against pending input."""
+        try:
+            return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path)
+        except AnalysisException:
+            return self.spark.createDataFrame([], LEDGER_SCHEMA)
+
+    def apply_group(self, batch: DataFrame, labels: Sequence[str], entries: list | None = None) -> list:
+        """Merge the combined rows of several batches in one snapshot and record every label.
+
+        Only valid for ``"add"`` tables, where the order of batches does not matter. Labels
+        already applied must not be part of ``batch``.
+        """
+        if self.merge != "add":
+            raise ValueError("grouped batches need an 'add' table")
+        entries = self.ledger() if entries is None else entries
+        done = {r.label for r in entries}
+        labels = [label for label in labels if label not in done]
+        if not labels:
+            return entries
+        version = (entries[-1].version + 1) if entries else 0
+        current = (self.spark.read.schema(self.schema).parquet(entries[-1].snapshot) if entries
+                   else self.spark.createDataFrame([], self.schema))
+        rows = batch.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+        snapshot = f"{self.path}/snapshots/v={version:012d}-{uuid.uuid4().hex}"
+        self._merged(current, rows).write.mode("errorifexists").parquet(snapshot)
+        new_entries = [(version, label, snapshot) for label in labels]
+        self.spark.createDataFrame(new_entries, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(
+            self.ledger_path)
+        return [*entries, *self.spark.createDataFrame(new_entries, LEDGER_SCHEMA).collect()]
+
     def apply(self, batch: DataFrame, label: str, entries: list | None = None) -> list:
         """Merge ``batch`` into the table unless ``label`` was applied already.
 
