@@ -1,7 +1,7 @@
 """Iterative graph computations over edge tables: PageRank and connected components.
 
 Both iterate joins and aggregations over DataFrames. Every iteration's result is
-checkpointed to the shared checkpoint folder, which keeps plans short and lets a lost
+written as a table under the shared checkpoint folder, which keeps plans short and lets a lost
 executor recompute at most one iteration.
 """
 
@@ -10,40 +10,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordloom.session import cut_lineage
+from wordloom.sources.sinks import materialize
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
-             max_iter: int = 300) -> DataFrame:
+             max_iter: int = 300, check_every: int = 5) -> DataFrame:
     """Stationary PageRank vector with uniform teleport and dangling mass spread uniformly.
 
     ``nodes``: ``node``; ``edges``: ``src, dst, weight`` with positive weights. Transition
-    probabilities are weights normalised per source. Iterates until the L1 change is below
-    ``tol``. Output ``node, rank`` summing to 1.
+    probabilities are weights normalised per source. Iterates until the L1 change of one
+    step, measured every ``check_every`` steps, is below ``tol``. Output ``node, rank``
+    summing to 1.
     """
-    nodes = cut_lineage(nodes.select("node").distinct())
+    nodes = materialize(nodes.select("node").distinct(), "pagerank_nodes")
     m = nodes.count()
     if m == 0:
         return nodes.withColumn("rank", F.lit(0.0))
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
-    probs = cut_lineage(edges.join(out_weight, "src").select(
-        "src", "dst", (F.col("weight") / F.col("_out")).alias("p")))
-    sources = cut_lineage(probs.select(F.col("src").alias("node")).distinct())
-    ranks = cut_lineage(nodes.withColumn("rank", F.lit(1.0 / m)))
-    for _ in range(max_iter):
+    probs = materialize(edges.join(out_weight, "src").select(
+        "src", "dst", (F.col("weight") / F.col("_out")).alias("p")), "pagerank_edges")
+    sources = materialize(probs.select(F.col("src").alias("node")).distinct(), "pagerank_sources")
+    ranks = materialize(nodes.withColumn("rank", F.lit(1.0 / m)), "pagerank_ranks")
+    for step in range(max_iter):
         dangling = ranks.join(sources, "node", "left_anti").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
         inflow = probs.join(ranks.withColumnRenamed("node", "src"), "src").groupBy("dst").agg(
             F.sum(F.col("rank") * F.col("p")).alias("_in"))
-        new = nodes.join(inflow.withColumnRenamed("dst", "node"), "node", "left").select(
-            "node",
+        stepped = ranks.withColumnRenamed("rank", "_old").join(
+            inflow.withColumnRenamed("dst", "node"), "node", "left").select(
+            "node", "_old",
             (F.lit((1 - damping) / m) + damping * (F.coalesce("_in", F.lit(0.0)) + dangling / m)).alias("rank"),
         )
-        new = cut_lineage(new)
-        change = new.join(ranks.withColumnRenamed("rank", "_old"), "node").agg(
-            F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]
-        ranks = new
-        if change is None or change < tol:
-            break
+        stored = materialize(stepped, "pagerank_ranks")
+        ranks = stored.select("node", "rank")
+        if step % check_every == check_every - 1:
+            change = stored.agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]
+            if change is None or change < tol:
+                break
     return ranks
 
 
@@ -55,9 +57,10 @@ def connected_components(edges: DataFrame, max_iter: int = 100) -> DataFrame:
     every node then jumps to its label's label, which halves long chains. Stops when no
     label changes. Output ``node, component``.
     """
-    both = cut_lineage(edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))).distinct())
-    labels = cut_lineage(both.select(F.col("src").alias("node")).distinct().withColumn("component", F.col("node")))
+    both = materialize(edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
+        edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))).distinct(), "component_edges")
+    labels = materialize(both.select(F.col("src").alias("node")).distinct().withColumn("component", F.col("node")),
+                         "component_labels")
     for _ in range(max_iter):
         offers = both.join(labels.withColumnRenamed("node", "src"), "src").groupBy("dst").agg(
             F.min("component").alias("_offer"))
@@ -66,7 +69,7 @@ def connected_components(edges: DataFrame, max_iter: int = 100) -> DataFrame:
         jumped = stepped.join(
             stepped.select(F.col("node").alias("component"), F.col("component").alias("_up")), "component", "left"
         ).select("node", F.least("component", F.coalesce("_up", F.col("component"))).alias("component"))
-        jumped = cut_lineage(jumped)
+        jumped = materialize(jumped, "component_labels")
         changed = jumped.join(labels.withColumnRenamed("component", "_old"), "node").where(
             F.col("component") != F.col("_old")).limit(1).count()
         labels = jumped
