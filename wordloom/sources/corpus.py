@@ -13,15 +13,14 @@ from wordloom.functions.text import line_terminator_split
 def distinct_lines(text_lines: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per ``line_id`` with ``columns``: re-deliveries are exact copies and count once.
 
-    Rows equal in ``line_id`` are whole-row copies, so a ``distinct`` over ``line_id`` and the
-    needed columns keeps exactly one row per line. Unlike ``dropDuplicates`` (which keeps
-    the first value of every other column and falls back to sorting for strings) it runs
-    as a hash aggregation, and it only shuffles the columns the job reads. This is the one
-    shuffle of raw text every corpus job pays; it also spreads a table stored in few large
-    files over all shuffle partitions before tokenizing.
+    Rows equal in ``line_id`` are whole-row copies, so any copy's values will do: the lines
+    are grouped on the numeric ``line_id`` alone and ``any_value`` picks each column. Only
+    the columns the job reads are shuffled. This is the one shuffle of raw text every corpus
+    job pays; it also spreads a table stored in few large files over all shuffle partitions
+    before tokenizing.
     """
-    cols = ["line_id", *[c for c in (columns if columns is not None else text_lines.columns) if c != "line_id"]]
-    return text_lines.select(*cols).distinct()
+    cols = [c for c in (columns if columns is not None else text_lines.columns) if c != "line_id"]
+    return text_lines.groupBy("line_id").agg(*[F.any_value(c).alias(c) for c in cols])
 
 
 def attach_collection(lines: DataFrame, text_files: DataFrame) -> DataFrame:
