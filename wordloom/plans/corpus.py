@@ -316,3 +316,9 @@ def file_topics(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
     """Topic mixture of every file with tokens, from LDA over its word counts."""
     dtc = doc_term_counts(spark, data_dir).select("file_name", "word", "n")
     return ml.lda_topics(dtc, k)
+
+
+def bigram_count_by_collection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adjacent-pair counts per collection; lines of unlabelled or uncatalogued files form ``null``."""
+    pairs = tokens.bigrams(labelled_lines(spark, data_dir), ids=("collection",))
+    return pairs.groupBy("collection", "word", "next_word").agg(F.count("*").alias("n"))

@@ -46,7 +46,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     Each file becomes one multi-line value (``wholetext``), so line numbers are exact; it
     suits corpora of many moderate files. Lines end at CRLF, CR or LF.
     """
-    docs = spark.read.option("wholetext", "true").text(path).select(
+    docs = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_name").alias("doc_id"), F.col("value").alias("text"))
     return document_lines(docs, "doc_id", "text")
 
