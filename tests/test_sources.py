@@ -20,11 +20,11 @@ def scratch():
 def test_read_lines_keeps_file_names_and_line_numbers(spark, scratch):
     with open(os.path.join(scratch, "a.txt"), "w", newline="") as fh:
         fh.write("one two\r\nthree\n\nlast")
-    with open(os.path.join(scratch, "b c.txt"), "w", newline="") as fh:
+    with open(os.path.join(scratch, "b c+%.txt"), "w", newline="") as fh:
         fh.write("only\n")
     rows = sorted((r.doc_id, r.line_no, r.line) for r in read_lines(spark, scratch).collect())
     assert rows == [("a.txt", 0, "one two"), ("a.txt", 1, "three"), ("a.txt", 2, ""), ("a.txt", 3, "last"),
-                    ("b c.txt", 0, "only")]
+                    ("b c+%.txt", 0, "only")]
 
 
 def test_document_lines_split_on_any_line_end(spark):

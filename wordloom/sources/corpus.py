@@ -46,8 +46,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     Each file becomes one multi-line value (``wholetext``), so line numbers are exact; it
     suits corpora of many moderate files. Lines end at CRLF, CR or LF.
     """
-    docs = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_name").alias("doc_id"), F.col("value").alias("text"))
+    # The metadata name is URI-encoded ("a b.txt" -> "a%20b.txt"); a literal '+' stays '+'.
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    docs = spark.read.text(path, wholetext=True).select(name.alias("doc_id"), F.col("value").alias("text"))
     return document_lines(docs, "doc_id", "text")
 
 
