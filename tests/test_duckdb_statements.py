@@ -10,15 +10,15 @@ from wordloom.plans import corpus, records, reports
 from wordloom.streaming import incremental, jobs
 
 JOBS = {name: getattr(mod, name) for mod in (corpus, records, reports, incremental, jobs) for name in dir(mod)
-        if name in plans.reference_sql_names()}
+        if name in plans.duckdb_sql_names()}
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_matches_reference_sql(spark, sf_dir, name):
-    assert_same_rows(JOBS[name](spark, sf_dir), plans.reference_sql(name), sf_dir)
+def test_job_matches_duckdb_sql(spark, sf_dir, name):
+    assert_same_rows(JOBS[name](spark, sf_dir), plans.duckdb_sql(name), sf_dir)
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_matches_reference_sql_on_odd_rows(spark, data_root, name):
+def test_job_matches_duckdb_sql_on_odd_rows(spark, data_root, name):
     odd = os.path.join(data_root, "odd")
-    assert_same_rows(JOBS[name](spark, odd), plans.reference_sql(name), odd)
+    assert_same_rows(JOBS[name](spark, odd), plans.duckdb_sql(name), odd)

@@ -7,8 +7,6 @@ later steps only see distinct (word, neighbour) keys.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,13 +40,6 @@ def relative_frequency(lines: DataFrame, neighbors: int = 2, line_col: str = "li
     return share_of_group(cooc, ["word"]).select("word", "neighbor", "rel_freq")
 
 
-def relative_frequency_with_counts(lines: DataFrame, neighbors: int = 2, line_col: str = "line") -> DataFrame:
-    """``word, neighbor, n, total, rel_freq`` in one pass."""
-    cooc = cooccurrence_count(lines, neighbors, line_col)
-    with_total = share_of_group(cooc, ["word"], out="rel_freq")
-    return with_total.withColumn("total", F.round(F.col("n") / F.col("rel_freq")).cast("long"))
-
-
 def build_stripes(df: DataFrame, key: str, item: str, weight: str | None = None, out: str = "stripe") -> DataFrame:
     """One item-to-count map per key, by unit or weighted increments.
 
@@ -97,6 +88,3 @@ def top_neighbors(lines: DataFrame, k: int = 5, neighbors: int = 2, line_col: st
     top = top_k_per_group(rf, ["word"], [F.col("rel_freq").desc(), F.col("neighbor").asc()], k)
     return top.select("word", F.col("rank").cast("int"), "neighbor", "n", "rel_freq")
 
-
-def pair_table(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return df.select(*keys)

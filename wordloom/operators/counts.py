@@ -12,7 +12,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordloom.operators.tokens import bigrams, tokenize, words
+from wordloom.operators.tokens import bigrams, words
 from wordloom.session import cut_lineage
 
 
@@ -124,7 +124,3 @@ def sorted_word_counts(lines: DataFrame, line_col: str = "line") -> DataFrame:
     ordered = cut_lineage(word_count(lines, line_col).orderBy("word"))
     return with_global_rank(ordered).select("rank", "word", "n").orderBy("word")
 
-
-def tokens_of(lines: DataFrame, ids: Sequence[str] = ("line_id",), line_col: str = "line") -> DataFrame:
-    """Alias of :func:`tokenize`, kept for symmetry with the other generators."""
-    return tokenize(lines, ids, line_col)

@@ -10,12 +10,12 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str | None:
+def duckdb_sql(name: str) -> str | None:
     """The DuckDB statement for job ``name``, or None when its result has no SQL form."""
     path = resources.files(__package__).joinpath("sql", f"{name}.sql")
     return path.read_text() if path.is_file() else None
 
 
-def reference_sql_names() -> list[str]:
+def duckdb_sql_names() -> list[str]:
     folder = resources.files(__package__).joinpath("sql")
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
