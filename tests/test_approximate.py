@@ -149,3 +149,25 @@ def test_merges_equal_one_pass(spark, sf_dir):
     assert merged.exceptAll(corpus.cooccurrence_count(spark, sf_dir)).count() == 0
     assert corpus.cooccurrence_count(spark, sf_dir).exceptAll(merged).count() == 0
     assert records.merge_zip_mean_states(spark, sf_dir).exceptAll(records.zip_mean_value(spark, sf_dir)).count() == 0
+
+
+@pytest.mark.parametrize("threshold", [0.8, 0.3])
+def test_file_similarity_against_all_pairs(spark, small_dir, threshold):
+    vectors = defaultdict(dict)
+    for r in corpus.tf_idf(spark, small_dir).collect():
+        vectors[r.file_name][r.word] = r.tfidf
+    names = sorted(vectors, key=lambda s: s.encode("utf-8"))
+    norms = {f: math.sqrt(sum(w * w for w in v.values())) for f, v in vectors.items()}
+    truth = {}
+    for i, a in enumerate(names):
+        for b in names[i + 1:]:
+            dot = sum(w * vectors[b].get(k, 0.0) for k, w in vectors[a].items())
+            cos = dot / (norms[a] * norms[b])
+            if cos >= threshold:
+                truth[(a, b)] = cos
+    from wordloom.operators import tfidf as tfidf_ops
+    got = {(r.file_a, r.file_b): r.cosine
+           for r in tfidf_ops.cosine_pairs(corpus.tf_idf(spark, small_dir), threshold).collect()}
+    assert set(got) == set(truth)
+    for pair, cos in truth.items():
+        assert got[pair] == pytest.approx(cos, rel=1e-9)
