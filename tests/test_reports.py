@@ -68,3 +68,12 @@ def test_names_report_order(spark, small_dir, out_dir):
     lines = [ln for part in read_parts(out_dir) for ln in part]
     keys = [tuple(int(x) for x in ln.split("\t")[0][len("{zip=["):-2].split("] age=[")) for ln in lines]
     assert keys == sorted(keys)
+
+
+def test_write_tfidf_report_from_numeric_counts(spark, out_dir):
+    scores = spark.createDataFrame([("a", "d1", 3, 3, 2, 4, 0.5), ("b", "d1", 2, 3, 1, 4, 0.04402281476392031)],
+                                   "word string, doc_id string, df long, n_docs long, n long, doc_len long, "
+                                   "tfidf double")
+    reports.write_tfidf_report(scores, out_dir)
+    lines = sorted(ln for part in read_parts(out_dir) for ln in part)
+    assert lines == ["a@d1\t[3/3 , 2/4 , 0.5]", "b@d1\t[2/3 , 1/4 , 0.04402281]"]

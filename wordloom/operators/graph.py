@@ -18,35 +18,37 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     """Stationary PageRank vector with uniform teleport and dangling mass spread uniformly.
 
     ``nodes``: ``node``; ``edges``: ``src, dst, weight`` with positive weights. Transition
-    probabilities are weights normalised per source. Iterates until the L1 change of one
-    step, measured every ``check_every`` steps, is below ``tol``. Output ``node, rank``
-    summing to 1.
+    probabilities are weights normalised per source. Each step's table carries every node's
+    rank and whether it has out-edges, so the dangling mass is a plain sum over the stored
+    table. Iterates until the L1 change of one step, measured every ``check_every`` steps,
+    is below ``tol``. Output ``node, rank`` summing to 1.
     """
-    nodes = materialize(nodes.select("node").distinct(), "pagerank_nodes")
-    m = nodes.count()
-    if m == 0:
-        return nodes.withColumn("rank", F.lit(0.0))
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
     probs = materialize(edges.join(out_weight, "src").select(
         "src", "dst", (F.col("weight") / F.col("_out")).alias("p")), "pagerank_edges")
-    sources = materialize(probs.select(F.col("src").alias("node")).distinct(), "pagerank_sources")
-    ranks = materialize(nodes.withColumn("rank", F.lit(1.0 / m)), "pagerank_ranks")
+    has_out = out_weight.select(F.col("src").alias("node"), F.lit(True).alias("_src"))
+    info = materialize(nodes.select("node").distinct().join(has_out, "node", "left").select(
+        "node", F.coalesce("_src", F.lit(False)).alias("has_out")), "pagerank_nodes")
+    m = info.count()
+    if m == 0:
+        return info.select("node", F.lit(0.0).alias("rank"))
+    ranks = materialize(info.withColumn("rank", F.lit(1.0 / m)), "pagerank_ranks")
     for step in range(max_iter):
-        dangling = ranks.join(sources, "node", "left_anti").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
-        inflow = probs.join(ranks.withColumnRenamed("node", "src"), "src").groupBy("dst").agg(
+        dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
+        inflow = probs.join(ranks.select(F.col("node").alias("src"), "rank"), "src").groupBy("dst").agg(
             F.sum(F.col("rank") * F.col("p")).alias("_in"))
         stepped = ranks.withColumnRenamed("rank", "_old").join(
             inflow.withColumnRenamed("dst", "node"), "node", "left").select(
-            "node", "_old",
+            "node", "has_out", "_old",
             (F.lit((1 - damping) / m) + damping * (F.coalesce("_in", F.lit(0.0)) + dangling / m)).alias("rank"),
         )
-        stored = materialize(stepped, "pagerank_ranks")
-        ranks = stored.select("node", "rank")
+        ranks = materialize(stepped, "pagerank_ranks")
         if step % check_every == check_every - 1:
-            change = stored.agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]
+            change = ranks.agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]
             if change is None or change < tol:
                 break
-    return ranks
+        ranks = ranks.drop("_old")
+    return ranks.select("node", "rank")
 
 
 def connected_components(edges: DataFrame, max_iter: int = 100) -> DataFrame:

@@ -260,7 +260,7 @@ def near_duplicate_files(spark: SparkSession, data_dir: str, min_jaccard: float
 
 def cooccurrence_word_rank(spark: SparkSession, data_dir: str, neighbors: int = 2) -> DataFrame:
     """PageRank of cleaned words over the co-occurrence graph (self and empty neighbours dropped)."""
-    cooc = co.cooccurrence_count(lines(spark, data_dir), neighbors)
+    cooc = materialize(co.cooccurrence_count(lines(spark, data_dir), neighbors), "word_rank_counts")
     edges = cooc.where((F.col("neighbor") != "") & (F.col("neighbor") != F.col("word"))).select(
         F.col("word").alias("src"), F.col("neighbor").alias("dst"), F.col("n").cast("double").alias("weight"))
     nodes = cooc.select(F.col("word").alias("node")).unionByName(edges.select(F.col("dst").alias("node")))

@@ -61,16 +61,33 @@ def _write_rejects(rejects: DataFrame, out: str) -> None:
     rejects.write.mode("errorifexists").parquet(out.rstrip("/") + "_rejected")
 
 
+def tfidf_report_line(word: str = "word", doc: str = "doc_id", n_text: str = "n_text",
+                      len_text: str = "doc_len_text"):
+    """``word@doc<TAB>[df/D , n/N , score]`` with the score rounded half-even to 8 decimals."""
+    return F.concat(
+        F.col(word), F.lit("@"), F.col(doc), F.lit("\t["),
+        F.col("df").cast("string"), F.lit("/"), F.col("n_docs").cast("string"), F.lit(" , "),
+        F.col(n_text), F.lit("/"), F.col(len_text), F.lit(" , "), decimal8(F.col("tfidf")), F.lit("]"))
+
+
+def write_tfidf_report(scores: DataFrame, path: str) -> None:
+    """Write TF-IDF scores as report lines to a new folder.
+
+    ``scores`` needs ``word, doc_id, df, n_docs, tfidf`` and the count texts ``n_text`` and
+    ``doc_len_text`` (or numeric ``n`` and ``doc_len``, rendered in plain decimal).
+    """
+    if "n_text" not in scores.columns:
+        scores = scores.withColumn("n_text", F.col("n").cast("string")).withColumn(
+            "doc_len_text", F.col("doc_len").cast("string"))
+    write_lines(scores.select(tfidf_report_line().alias("line")), path)
+
+
 def tfidf_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """``word@doc<TAB>[df/D , n/N , score]`` lines from term-count files; score to 8 decimals."""
     tc_lines = read_table(spark, data_dir, "term_count_lines")
     scores = records.term_count_scores(tc_lines)
-    line = F.concat(
-        F.col("word"), F.lit("@"), F.col("doc_id"), F.lit("\t["),
-        F.col("df").cast("string"), F.lit("/"), F.col("n_docs").cast("string"), F.lit(" , "),
-        F.col("n_text"), F.lit("/"), F.col("doc_len_text"), F.lit(" , "), decimal8(F.col("tfidf")), F.lit("]"))
     table = materialize(scores.select("word", "doc_id", "df", "n_docs", "n", "doc_len", "tf", "tfidf",
-                                      line.alias("line")), "tfidf_report")
+                                      tfidf_report_line().alias("line")), "tfidf_report")
     out = _out(spark, out_dir, "tfidf_report")
     write_lines(table, out)
     _write_rejects(rec.quarantine_term_count_records(tc_lines), out)
