@@ -69,7 +69,12 @@ def parse_delimited(lines: DataFrame, layout: Layout, keys: tuple[str, ...] = ("
     ``reason`` is null for valid lines. Rows repeated under the same key are copies of one
     delivered line and are read once (pass ``dedupe=False`` when the caller already did).
     """
-    distinct = lines.dropDuplicates(list(keys)) if keys and dedupe else lines
+    if keys and dedupe:
+        # Rows repeated under a key are whole copies, so any copy's line will do; grouping on
+        # the keys with any_value avoids the sort that keeping the "first" string needs.
+        distinct = lines.groupBy(*keys).agg(F.any_value("line").alias("line"))
+    else:
+        distinct = lines
     fields = F.col("_fields")
     typed = []
     for f in layout.fields:
