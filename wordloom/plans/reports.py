@@ -31,7 +31,7 @@ def word_count_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     table = materialize(wc.select("word", "n", key_value_line([F.col("word")], F.col("n")).alias("line")),
                         "word_count_report")
     write_lines(table, _out(spark, out_dir, "word_count_report"), order_by=["word"])
-    return table
+    return table.orderBy("word")
 
 
 def bigram_count_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -40,7 +40,7 @@ def bigram_count_report(spark: SparkSession, data_dir: str, out_dir: str | None
     line = key_value_line([F.col("word"), F.col("next_word")], F.col("n"))
     table = materialize(bc.select("word", "next_word", "n", line.alias("line")), "bigram_count_report")
     write_lines(table, _out(spark, out_dir, "bigram_count_report"), order_by=["word", "next_word"])
-    return table
+    return table.orderBy("word", "next_word")
 
 
 def relative_frequency_report(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -152,7 +152,7 @@ def _names_report(spark: SparkSession, data_dir: str, out_dir: str | None, name:
     out = _out(spark, out_dir, name)
     write_lines(table, out, order_by=["zip", "age"])
     _write_rejects(rec.rejected_records(parsed), out)
-    return table
+    return table.orderBy("zip", "age")
 
 
 def zip_age_names_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
