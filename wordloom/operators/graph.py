@@ -63,8 +63,10 @@ def connected_components(edges: DataFrame, max_iter: int = 100) -> DataFrame:
     every node then jumps to its label's label, which halves long chains. Stops when no
     label changes. Output ``node, component``.
     """
-    both = materialize(edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))).distinct(), "component_edges")
+    # Edges are partitioned by source once and keep that partitioning, so each round only
+    # moves the label table to them.
+    both = cut_lineage(edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
+        edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))).distinct().repartition("src"))
     labels = materialize(both.select(F.col("src").alias("node")).distinct().withColumn("component", F.col("node")),
                          "component_labels")
     for _ in range(max_iter):
