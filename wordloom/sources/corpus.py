@@ -14,13 +14,16 @@ def distinct_lines(text_lines: DataFrame, columns: Sequence[str] | None = None)
     """One row per ``line_id`` with ``columns``: re-deliveries are exact copies and count once.
 
     Rows equal in ``line_id`` are whole-row copies, so any copy's values will do: the lines
-    are grouped on the numeric ``line_id`` alone and ``any_value`` picks each column. Only
-    the columns the job reads are shuffled. This is the one shuffle of raw text every corpus
-    job pays; it also spreads a table stored in few large files over all shuffle partitions
-    before tokenizing.
+    are grouped on the numeric ``line_id`` alone and ``any_value`` picks each column. Copies
+    are rare, so combining before the shuffle would only sort every task's text for nothing:
+    the lines are hash-partitioned on ``line_id`` first and grouped after the exchange, in
+    one sort. Only the columns the job reads are shuffled. This is the one shuffle of raw
+    text every corpus job pays; it also spreads a table stored in few large files over all
+    shuffle partitions before tokenizing.
     """
     cols = [c for c in (columns if columns is not None else text_lines.columns) if c != "line_id"]
-    return text_lines.groupBy("line_id").agg(*[F.any_value(c).alias(c) for c in cols])
+    spread = text_lines.select("line_id", *cols).repartition("line_id")
+    return spread.groupBy("line_id").agg(*[F.any_value(c).alias(c) for c in cols])
 
 
 def attach_collection(lines: DataFrame, text_files: DataFrame) -> DataFrame:

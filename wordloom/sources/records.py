@@ -70,9 +70,11 @@ def parse_delimited(lines: DataFrame, layout: Layout, keys: tuple[str, ...] = ("
     delivered line and are read once (pass ``dedupe=False`` when the caller already did).
     """
     if keys and dedupe:
-        # Rows repeated under a key are whole copies, so any copy's line will do; grouping on
-        # the keys with any_value avoids the sort that keeping the "first" string needs.
-        distinct = lines.groupBy(*keys).agg(F.any_value("line").alias("line"))
+        # Rows repeated under a key are whole copies, so any copy's line will do. Copies are
+        # rare, so the lines are hash-partitioned on the keys and grouped after the exchange
+        # instead of being combined (and sorted) before it.
+        distinct = lines.select(*keys, "line").repartition(*keys).groupBy(*keys).agg(
+            F.any_value("line").alias("line"))
     else:
         distinct = lines
     fields = F.col("_fields")
