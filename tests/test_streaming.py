@@ -95,3 +95,15 @@ def test_keyed_table_skips_applied_labels(spark):
     table.apply(batch, "x")
     table.apply(spark.createDataFrame([("a", 5)], schema), "y")
     assert {r.word: r.n for r in table.read().collect()} == {"a": 6, "b": 2}
+
+
+@pytest.mark.parametrize("merge,expected", [("add", {"a": 10, "b": 4, "c": 3}), ("replace", {"a": 4, "b": 2, "c": 3})])
+def test_keyed_table_compacts_without_changing_results(spark, merge, expected):
+    schema = spark.createDataFrame([], "word string, n long").schema
+    table = KeyedTable(spark, new_work_dir(spark, "test_compact"), ["word"], schema, merge=merge, compact_every=2)
+    batches = [[("a", 1), ("b", 2)], [("a", 2)], [("a", 3), ("b", 2)], [("c", 3)], [("a", 4)]]
+    for i, rows in enumerate(batches):
+        table.apply(spark.createDataFrame(rows, schema), f"batch-{i}")
+        table.apply(spark.createDataFrame(rows, schema), f"batch-{i}")
+    assert any(r.kind == "base" for r in table.ledger())
+    assert {r.word: r.n for r in table.read().collect()} == expected

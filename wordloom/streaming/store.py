@@ -1,11 +1,12 @@
 """A keyed table kept current by batch upserts, with a ledger of applied batches.
 
-The table lives in a folder as immutable parquet snapshots. Applying a batch writes a new
-snapshot (the previous snapshot merged with the batch by key) into a fresh sub-folder and
-then appends one row to the ledger naming that snapshot and the batch. A batch whose label
-is already in the ledger is skipped, so re-running a batch, replaying a micro-batch after a
-failure, or resuming a stopped job never double counts. A snapshot whose ledger row was
-never written is simply ignored.
+Applying a batch costs only the batch: its rows are written as an immutable delta folder,
+then one ledger row per batch label records the delta. Reading merges the latest base with
+the deltas after it by key — summing values (``"add"``) or keeping the newest row
+(``"replace"``). Every ``compact_every`` deltas the merged table is written as a new base,
+so reads stay short. A batch whose label is already in the ledger is skipped, so re-running
+a batch, replaying a micro-batch after a failure, or resuming a stopped job never applies
+anything twice; a folder whose ledger row was never written is ignored.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,18 +23,19 @@ LEDGER_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("label", T.StringType()),
     T.StructField("snapshot", T.StringType()),
+    T.StructField("kind", T.StringType()),
 ])
 
 
 class KeyedTable:
     """Keyed table under ``path`` with columns ``keys + values`` of the given schema.
 
-    ``merge`` is ``"add"`` (values of a key are summed with the batch's) or ``"replace"``
-    (the batch's row replaces the stored one).
+    ``merge`` is ``"add"`` (values of a key are summed over batches) or ``"replace"`` (the
+    newest batch's row of a key wins).
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: T.StructType,
-                 merge: str = "add"):
+                 merge: str = "add", compact_every: int = 16):
         if merge not in ("add", "replace"):
             raise ValueError("merge must be 'add' or 'replace'")
         self.spark = spark
@@ -42,86 +44,95 @@ class KeyedTable:
         self.schema = schema
         self.values = [f.name for f in schema.fields if f.name not in self.keys]
         self.merge = merge
+        self.compact_every = compact_every
 
     @property
     def ledger_path(self) -> str:
         return f"{self.path}/_ledger"
 
     def ledger(self) -> list:
-        """Applied batches as (version, label, snapshot) rows, oldest first."""
+        """Ledger rows (version, label, snapshot, kind), oldest first."""
         try:
             rows = self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path).collect()
         except AnalysisException:
             return []
-        return sorted(rows, key=lambda r: r.version)
-
-    def applied_labels(self) -> set[str]:
-        return {r.label for r in self.ledger()}
-
-    def read(self) -> DataFrame:
-        """The latest committed snapshot, or an empty table."""
-        entries = self.ledger()
-        if not entries:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(entries[-1].snapshot)
-
-    def _merged(self, current: DataFrame, batch: DataFrame) -> DataFrame:
-        if self.merge == "replace":
-            kept = current.join(batch.select(*self.keys), self.keys, "left_anti")
-            return kept.unionByName(batch)
-        old = current.select(*self.keys, *[F.col(v).alias(f"_old_{v}") for v in self.values])
-        new = batch.select(*self.keys, *[F.col(v).alias(f"_new_{v}") for v in self.values])
-        joined = old.join(new, self.keys, "full_outer")
-        return joined.select(*self.keys, *[
-            (F.coalesce(F.col(f"_old_{v}"), F.lit(0)) + F.coalesce(F.col(f"_new_{v}"), F.lit(0)))
-            .cast(self.schema[v].dataType).alias(v) for v in self.values])
+        return sorted(rows, key=lambda r: (r.version, r.kind != "base"))
 
     def ledger_table(self) -> DataFrame:
         """The ledger as a DataFrame, for anti-joins against pending input."""
         try:
-            return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path)
+            return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path).where(F.col("kind") == "delta")
         except AnalysisException:
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
 
+    def applied_labels(self) -> set[str]:
+        return {r.label for r in self.ledger() if r.kind == "delta"}
+
+    def _parts(self, entries: list) -> tuple[str | None, list]:
+        """The latest base folder and the (version, folder) of every delta after it."""
+        base, base_version = None, -1
+        for r in entries:
+            if r.kind == "base":
+                base, base_version = r.snapshot, r.version
+        deltas = sorted({(r.version, r.snapshot) for r in entries if r.kind == "delta" and r.version > base_version})
+        return base, deltas
+
+    def _merged(self, entries: list) -> DataFrame:
+        base, deltas = self._parts(entries)
+        columns = [f.name for f in self.schema.fields]
+        parts = []
+        if base is not None:
+            parts.append(self.spark.read.schema(self.schema).parquet(base).withColumn("_v", F.lit(-1).cast("long")))
+        for version, folder in deltas:
+            parts.append(self.spark.read.schema(self.schema).parquet(folder).withColumn("_v", F.lit(version)))
+        if not parts:
+            return self.spark.createDataFrame([], self.schema)
+        union = parts[0]
+        for p in parts[1:]:
+            union = union.unionByName(p)
+        if len(parts) == 1:
+            return union.select(*columns)
+        if self.merge == "add":
+            return union.groupBy(*self.keys).agg(
+                *[F.sum(v).cast(self.schema[v].dataType).alias(v) for v in self.values]).select(*columns)
+        newest = Window.partitionBy(*self.keys).orderBy(F.col("_v").desc())
+        return union.withColumn("_r", F.row_number().over(newest)).where(F.col("_r") == 1).select(*columns)
+
+    def read(self) -> DataFrame:
+        """The current table: the latest base merged with the deltas after it."""
+        return self._merged(self.ledger())
+
+    def _append(self, entries: list, rows: list) -> list:
+        new = self.spark.createDataFrame(rows, LEDGER_SCHEMA)
+        new.coalesce(1).write.mode("append").parquet(self.ledger_path)
+        return sorted([*entries, *new.collect()], key=lambda r: (r.version, r.kind != "base"))
+
     def apply_group(self, batch: DataFrame, labels: Sequence[str], entries: list | None = None) -> list:
-        """Merge the combined rows of several batches in one snapshot and record every label.
+        """Record the rows of one or more batches as one delta, one ledger row per label.
 
-        Only valid for ``"add"`` tables, where the order of batches does not matter. Labels
-        already applied must not be part of ``batch``.
+        Labels already applied are skipped; ``batch`` must then not contain their rows.
+        Returns the updated ledger so that a loop over many batches reads it only once.
         """
-        if self.merge != "add":
-            raise ValueError("grouped batches need an 'add' table")
         entries = self.ledger() if entries is None else entries
-        done = {r.label for r in entries}
+        done = {r.label for r in entries if r.kind == "delta"}
         labels = [label for label in labels if label not in done]
         if not labels:
             return entries
-        version = (entries[-1].version + 1) if entries else 0
-        current = (self.spark.read.schema(self.schema).parquet(entries[-1].snapshot) if entries
-                   else self.spark.createDataFrame([], self.schema))
+        version = (max(r.version for r in entries) + 1) if entries else 0
         rows = batch.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
-        snapshot = f"{self.path}/snapshots/v={version:012d}-{uuid.uuid4().hex}"
-        self._merged(current, rows).write.mode("errorifexists").parquet(snapshot)
-        new_entries = [(version, label, snapshot) for label in labels]
-        self.spark.createDataFrame(new_entries, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self.ledger_path)
-        return [*entries, *self.spark.createDataFrame(new_entries, LEDGER_SCHEMA).collect()]
+        if self.merge == "add":
+            rows = rows.groupBy(*self.keys).agg(
+                *[F.sum(v).cast(self.schema[v].dataType).alias(v) for v in self.values])
+        folder = f"{self.path}/deltas/v={version:012d}-{uuid.uuid4().hex}"
+        rows.write.mode("errorifexists").parquet(folder)
+        entries = self._append(entries, [(version, label, folder, "delta") for label in labels])
+        _, deltas = self._parts(entries)
+        if len(deltas) >= self.compact_every:
+            base = f"{self.path}/base/v={version:012d}-{uuid.uuid4().hex}"
+            self._merged(entries).write.mode("errorifexists").parquet(base)
+            entries = self._append(entries, [(version, None, base, "base")])
+        return entries
 
     def apply(self, batch: DataFrame, label: str, entries: list | None = None) -> list:
-        """Merge ``batch`` into the table unless ``label`` was applied already.
-
-        ``entries`` is the ledger as last read (read again when omitted); the updated ledger
-        is returned so that a loop over many batches reads it only once.
-        """
-        entries = self.ledger() if entries is None else entries
-        if any(r.label == label for r in entries):
-            return entries
-        version = (entries[-1].version + 1) if entries else 0
-        current = (self.spark.read.schema(self.schema).parquet(entries[-1].snapshot) if entries
-                   else self.spark.createDataFrame([], self.schema))
-        rows = batch.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
-        snapshot = f"{self.path}/snapshots/v={version:012d}-{uuid.uuid4().hex}"
-        self._merged(current, rows).write.mode("errorifexists").parquet(snapshot)
-        entry = self.spark.createDataFrame([(version, label, snapshot)], LEDGER_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(self.ledger_path)
-        return [*entries, entry.first()]
+        """Record one batch unless ``label`` was applied already; returns the updated ledger."""
+        return self.apply_group(batch, [label], entries)
