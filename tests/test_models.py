@@ -52,3 +52,13 @@ def test_file_topics_are_distributions(spark, small_dir):
         assert len(r.topics) == 4
         assert sum(r.topics) == pytest.approx(1.0, abs=1e-6)
         assert r.topics[r.top_topic] == max(r.topics)
+
+
+def test_cluster_profile_adds_up(spark, small_dir):
+    profile = corpus.file_cluster_profile(spark, small_dir, k=3).collect()
+    clusters = corpus.tfidf_file_kmeans(spark, small_dir, k=3).collect()
+    sizes = Counter(r.cluster for r in clusters)
+    assert {r.cluster: r.n_files for r in profile} == dict(sizes)
+    for r in profile:
+        assert sum(r.collections.values()) == r.n_files
+        assert 0 < len(r.top_words) <= 10

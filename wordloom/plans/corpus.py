@@ -322,3 +322,26 @@ def bigram_count_by_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adjacent-pair counts per collection; lines of unlabelled or uncatalogued files form ``null``."""
     pairs = tokens.bigrams(labelled_lines(spark, data_dir), ids=("collection",))
     return pairs.groupBy("collection", "word", "next_word").agg(F.count("*").alias("n"))
+
+
+def file_cluster_profile(spark: SparkSession, data_dir: str, k: int = 8, top: int = 10) -> DataFrame:
+    """What each k-means cluster of files holds: size, collection mix and heaviest words.
+
+    ``collections`` maps each collection label (``"(none)"`` for unlabelled or uncatalogued
+    files) to its number of files in the cluster; ``top_words`` lists the cluster's ``top``
+    words by the summed unit TF-IDF weight of its files, heaviest first.
+    """
+    scores = materialize(tf_idf(spark, data_dir).select("file_name", "word", "tfidf"), "cluster_profile_scores")
+    clusters = materialize(ml.spherical_kmeans(scores, k), "cluster_profile_assignment")
+    norms = scores.groupBy("file_name").agg(F.sqrt(F.sum(F.col("tfidf") * F.col("tfidf"))).alias("_norm"))
+    weights = (scores.join(norms, "file_name").join(clusters.select("file_name", "cluster"), "file_name")
+               .groupBy("cluster", "word").agg(F.sum(F.col("tfidf") / F.col("_norm")).alias("weight")))
+    best = counts.top_k_per_group(weights, ["cluster"], [F.col("weight").desc(), F.col("word").asc()], top)
+    words = best.groupBy("cluster").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("rank", "word"))), lambda e: e["word"]).alias("top_words"))
+    labelled = clusters.join(catalogue(spark, data_dir).select("file_name", "collection"), "file_name", "left")
+    mix = (labelled.groupBy("cluster", F.coalesce("collection", F.lit("(none)")).alias("label"))
+           .agg(F.count("*").alias("files"))
+           .groupBy("cluster").agg(F.sum("files").alias("n_files"),
+                                   F.map_from_entries(F.collect_list(F.struct("label", "files"))).alias("collections")))
+    return mix.join(words, "cluster", "left").select("cluster", "n_files", "collections", "top_words")
