@@ -22,7 +22,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     probabilities are weights normalised per source. Each step's table carries every node's
     rank and whether it has out-edges, so the dangling mass is a plain sum over the stored
     table. Iterates until the L1 change of one step, measured every ``check_every`` steps,
-    is below ``tol``. Output ``node, rank`` summing to 1.
+    is below ``tol`` and raises if ``max_iter`` steps do not get there. Output ``node, rank`` summing to 1.
     """
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
     # The edge table is the large input of every step: it is hash-partitioned by source once
@@ -49,38 +49,39 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
         ranks = materialize(stepped, "pagerank_ranks")
         if step % check_every == check_every - 1:
             change = ranks.agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]
-            if change is None or change < tol:
-                break
+            if change < tol:
+                return ranks.select("node", "rank")
         ranks = ranks.drop("_old")
-    return ranks.select("node", "rank")
+    raise RuntimeError(f"ranks still change by more than {tol} after {max_iter} steps")
 
 
-def connected_components(edges: DataFrame, max_iter: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Label every node of an undirected graph with the least node of its component.
 
-    ``edges``: ``a, b`` (each undirected edge once or twice). Labels start as the node
-    itself; each round a node takes the least label among itself and its neighbours, and
-    every node then jumps to its label's label, which halves long chains. Stops when no
-    label changes. Output ``node, component``.
+    ``edges``: ``a, b`` (each undirected edge once or twice). Two steps alternate until the edges
+    stop changing: every node links its greater neighbours to the least node it knows, then its
+    smaller ones. Each step keeps the components and at last leaves one star per component, centred
+    on its least node; long chains shrink by a factor in every round. Raises when ``max_rounds``
+    is reached first. Output ``node, component``.
     """
-    # Edges are partitioned by source once and keep that partitioning, so each round only
-    # moves the label table to them.
-    both = cut_lineage(edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))).distinct().repartition("src"))
-    labels = materialize(both.select(F.col("src").alias("node")).distinct().withColumn("component", F.col("node")),
-                         "component_labels")
-    for _ in range(max_iter):
-        offers = both.join(labels.withColumnRenamed("node", "src"), "src").groupBy("dst").agg(
-            F.min("component").alias("_offer"))
-        stepped = labels.join(offers.withColumnRenamed("dst", "node"), "node", "left").select(
-            "node", F.least("component", F.coalesce("_offer", F.col("component"))).alias("component"))
-        jumped = stepped.join(
-            stepped.select(F.col("node").alias("component"), F.col("component").alias("_up")), "component", "left"
-        ).select("node", F.least("component", F.coalesce("_up", F.col("component"))).alias("component"))
-        jumped = materialize(jumped, "component_labels")
-        changed = jumped.join(labels.withColumnRenamed("component", "_old"), "node").where(
-            F.col("component") != F.col("_old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    return labels
+    nodes = materialize(edges.select(F.col("a").alias("node")).unionByName(
+        edges.select(F.col("b").alias("node"))).distinct(), "component_nodes")
+    # Held as (greater, smaller).
+    links = materialize(edges.where("a != b").select(
+        F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), "component_links")
+    before = None
+    for _ in range(max_rounds):
+        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.min("v").alias("_least")).select("u", F.least("u", "_least").alias("_least"))
+        links = materialize(both.where("v > u").join(least, "u").select(
+            F.col("v").alias("u"), F.col("_least").alias("v")).distinct(), "component_links")
+        least = links.groupBy("u").agg(F.min("v").alias("_least"))
+        joined = links.join(least, "u")
+        links = materialize(joined.where("v != _least").select(F.col("v").alias("u"), F.col("_least").alias("v"))
+                            .unionByName(least.select("u", F.col("_least").alias("v"))).distinct(), "component_links")
+        state = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if state == before:
+            return nodes.join(links.withColumnRenamed("u", "node"), "node", "left").select(
+                "node", F.coalesce("v", "node").alias("component"))
+        before = state
+    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
