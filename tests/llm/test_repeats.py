@@ -6,7 +6,8 @@ from collections import Counter
 
 import pytest
 
-from wordloom.llm import word_windows
+from wordloom.llm import repeated_text, word_windows
+from wordloom.llm.suffix_array import suffix_array
 
 
 def texts(words, seed):
@@ -62,3 +63,36 @@ def test_repeated_passages_of_words(spark, seed, window, words):
 def test_no_repeated_passages(spark):
     empty = table(spark, ["a"]).where("false")
     assert word_windows.drop_repeated_passages(empty).count() == 0
+
+
+def test_suffix_array():
+    draw = random.Random(6)
+    for _ in range(5000):
+        text = [draw.randint(1, draw.choice([1, 2, 3, 9])) for _ in range(draw.randint(0, 25))]
+        assert suffix_array(text) == sorted(range(len(text)), key=lambda i: text[i:])
+
+
+def cut_bytes(documents, window):
+    raw = {d: (t or "").encode() for d, t in documents.items()}
+    times = Counter(t[i:i + window] for t in raw.values() for i in range(len(t) - window + 1))
+    for d, t in raw.items():
+        gone = set()
+        for i in range(len(t) - window + 1):
+            if times[t[i:i + window]] > 1:
+                gone.update(range(i, i + window))
+        yield d, len(t), len(gone), sum(i - 1 not in gone for i in gone), bytes(b for i, b in enumerate(t) if i not in gone)
+
+
+@pytest.mark.parametrize("seed, window, most_forms", [(4, 60, 10_000), (5, 60, 3), (6, 31, 10_000), (7, 200, 10_000)])
+def test_repeated_text(spark, monkeypatch, seed, window, most_forms):
+    monkeypatch.setattr(repeated_text, "MOST_FORMS", most_forms)
+    monkeypatch.setattr(repeated_text, "SORTED_SYMBOLS", 500)
+    made = texts(["the", "Of", "été", "tree", "sky", "on", "b", "1", "x" * 50, "river", "stone"], seed)
+    documents = {i * 7 % 1009: t for i, t in enumerate(made)}
+    rows = sorted(repeated_text.drop_repeated_text(table(spark, made).where("doc_id is not null"), window).collect())
+    assert [tuple(r) for r in rows] == sorted(cut_bytes(documents, window))
+    assert any(r.n_removed for r in rows)
+
+
+def test_no_repeated_text(spark):
+    assert repeated_text.drop_repeated_text(table(spark, ["a"]).where("false")).count() == 0

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.llm import exact_dedup, packing, simhash, token_files, toxicity, url_rules, word_windows
+from wordloom.llm import exact_dedup, packing, repeated_text, simhash, token_files, toxicity, url_rules, word_windows
 from wordloom.session import new_work_dir
 
 #: Longest rule wins; a rule holds for subdomains and for all paths that begin with its own.
@@ -64,3 +64,9 @@ def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> D
     """What stays of each document without the 50-word passages of earlier documents."""
     kept = word_windows.drop_repeated_passages(_table(spark, data_dir, "documents"), window=50)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_without_repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of each document without the 200-byte strings that occur more than once."""
+    kept = repeated_text.drop_repeated_text(_table(spark, data_dir, "documents"), window=200)
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
