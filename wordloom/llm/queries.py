@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.llm import exact_dedup, packing, repeated_text, simhash, token_files, toxicity, url_rules, word_windows
+from wordloom.llm import byte_bpe, exact_dedup, packing, repeated_text, simhash, token_files, toxicity, url_rules, word_windows
 from wordloom.session import new_work_dir
 
 #: Longest rule wins; a rule holds for subdomains and for all paths that begin with its own.
@@ -70,3 +70,10 @@ def documents_without_repeated_text(spark: SparkSession, data_dir: str) -> DataF
     """What stays of each document without the 200-byte strings that occur more than once."""
     kept = repeated_text.drop_repeated_text(_table(spark, data_dir, "documents"), window=200)
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's byte-level ids and of the text decoded from them."""
+    coded = byte_bpe.encode_documents(_table(spark, data_dir, "documents"), _vocabulary("byte_bpe_50k.tiktoken"))
+    return coded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
