@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.llm import byte_bpe, exact_dedup, packing, repeated_text, simhash, token_files, toxicity, url_rules, word_windows
+from wordloom.llm import byte_bpe, exact_dedup, packing, repeated_text, simhash, token_files, toxicity, url_rules, vector_search, word_windows
 from wordloom.session import new_work_dir
 
 #: Longest rule wins; a rule holds for subdomains and for all paths that begin with its own.
@@ -77,3 +77,9 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     coded = byte_bpe.encode_documents(_table(spark, data_dir, "documents"), _vocabulary("byte_bpe_50k.tiktoken"))
     return coded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
                         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 nearest other vectors of every hundredth one."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return vector_search.nearest(vectors, vectors.where("vec_id % 100 = 0"), k=10)

@@ -140,14 +140,15 @@ def _compare_runs(runs: DataFrame, window: int, gram: int) -> DataFrame:
         stream, "doc_id long, span struct<start:int,stop:int>")
 
 
-def drop_repeated_text(docs: DataFrame, window: int = 200, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_repeated_text(docs: DataFrame, window: int = 200, id_col: str = "doc_id", text_col: str = "text",
+                       as_text: bool = False) -> DataFrame:
     """Remove every byte covered by a string of ``window`` bytes that also starts somewhere else.
 
     Texts are read as UTF-8 bytes, null as empty; matches lie within one document each, but may lie
     in the same one and overlap. All strings are judged on the input, so every copy goes. Rows that
     share an id each count for themselves, and lose what is found in any of them. Output: ``doc_id, n_bytes,
     n_removed, n_spans`` (maximal removed stretches) and ``kept``, the remaining bytes; a cut may fall
-    within a character.
+    within a character. With ``as_text``, ``kept`` is a string without what is left of such characters.
     """
     texts = documents(docs, id_col, text_col)
     gram = max(1, window // 3)
@@ -170,11 +171,11 @@ def drop_repeated_text(docs: DataFrame, window: int = 200, id_col: str = "doc_id
                     gone = covered([s for s in spans if s["stop"] <= len(raw)], len(raw))
                     removed, pieces = int(gone.sum()), int((gone & ~np.append(False, gone[:-1])).sum())
                     kept = np.frombuffer(raw, np.uint8)[~gone].tobytes()
-                rows.append((doc, len(raw), removed, pieces, kept))
-            types = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
+                rows.append((doc, len(raw), removed, pieces, kept.decode(errors="ignore") if as_text else kept))
+            types = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string() if as_text else pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
                                              ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     every = whole.unionByName(compared).unionByName(counted)
     return by_document(texts, every, "span").select("doc_id", "text", "span").mapInArrow(
-        cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+        cut, f"doc_id long, n_bytes long, n_removed long, n_spans long, kept {'string' if as_text else 'binary'}")
