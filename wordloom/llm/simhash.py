@@ -176,7 +176,7 @@ def near_copies(docs: DataFrame, shingle_words: int = 3, radius: int = 3,
     """
     prints = materialize(fingerprints(docs, shingle_words, id_col, text_col), "fingerprints")
     nodes = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "fingerprint_nodes")
-    groups = connected_components(fingerprint_links(nodes, radius))
+    groups = connected_components(materialize(fingerprint_links(nodes, radius), "fingerprint_links"))
     labels = nodes.join(groups, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
     return prints.join(labels, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
