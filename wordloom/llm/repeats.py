@@ -89,11 +89,14 @@ def repeated_runs(docs: DataFrame, units: Units, window: int, gram: int) -> Data
                 ["key", "digest", "doc_id", "start", "windows"])
 
     runs = docs.mapInArrow(find, "key long, digest long, doc_id long, start int, windows int")
-    shared = runs.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    found = materialize(runs.join(shared, "key"), "repeated_anchors")
-    texts = found.groupBy("key", "digest").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "start")).alias("first"))
-    forms = texts.groupBy("key").agg(F.count("*").alias("forms"))
-    return materialize(found.join(texts, ["key", "digest"]).join(forms, "key"), "repeated_runs")
+    # Each total is stored before it is joined back: Spark can then split a join at a frequent anchor.
+    shared = materialize(runs.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "shared_anchors")
+    found = materialize(runs.join(shared, "key"), "anchored_runs")
+    texts = materialize(found.groupBy("key", "digest").agg(
+        F.count("*").alias("copies"), F.min(F.struct("doc_id", "start")).alias("first")), "run_texts")
+    forms = materialize(texts.groupBy("key").agg(F.count("*").alias("forms")), "anchor_forms")
+    settled = materialize(texts.join(forms, "key"), "settled_texts")
+    return materialize(found.join(settled, ["key", "digest"]), "repeated_runs")
 
 
 def by_document(docs: DataFrame, rows: DataFrame, column: str) -> DataFrame:
