@@ -36,8 +36,8 @@ def _softmax(x: np.ndarray) -> np.ndarray:
 def neighbour_graph(vectors: np.ndarray, neighbours: int) -> np.ndarray:
     """The indexes of the nearest other rows of each row."""
     squares, found = (vectors * vectors).sum(axis=1), []
-    for start in range(0, len(vectors), 1000):
-        block = vectors[start:start + 1000]
+    for start in range(0, len(vectors), 200):
+        block = vectors[start:start + 200]
         distance = squares - 2 * block @ vectors.T
         distance[np.arange(len(block)), np.arange(start, start + len(block))] = np.inf
         found.append(np.argpartition(distance, neighbours - 1, axis=1)[:, :neighbours])

@@ -11,8 +11,8 @@ from wordloom.llm.common import share_package
 from wordloom.llm.partition_model import PartitionModel, fit_partitions, neighbour_graph
 from wordloom.sources.sinks import materialize
 
-#: Vectors that the partitions are learned from, and rows that one partition is meant to hold.
-SAMPLE_ROWS = 10_000
+#: Vectors that the partitions are learned from, about (twice as many at most), and rows that one partition is meant to hold.
+SAMPLE_ROWS = 8_000
 PARTITION_ROWS = 3_000
 MOST_PARTITIONS = 256
 #: A task compares a block of rows with a block of queries.
@@ -49,7 +49,7 @@ def nearest(rows: DataFrame, queries: DataFrame, k: int = 10, recall: float = 0.
     rank`` (from 1), ``vec_id, score``, nearest first and ties by smaller id. Repeated vectors are ties;
     a query with fewer candidates gets them all.
 
-    The partitions are learned from at most ``SAMPLE_ROWS`` vectors, drawn by a hash of their ids. Every
+    The partitions are learned from about ``SAMPLE_ROWS`` vectors, drawn by a hash of their ids. Every
     row is indexed in its most probable partition, and a query visits as many partitions as it took on
     the sample to reach ``recall``. Large partitions are cut into blocks.
     """
@@ -58,7 +58,9 @@ def nearest(rows: DataFrame, queries: DataFrame, k: int = 10, recall: float = 0.
     parts = min(MOST_PARTITIONS, max(1, count // PARTITION_ROWS))
     model, probes = None, 1
     if parts > 1:
-        sample = np.array([r["vector"] for r in table.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).collect()])
+        drawn = F.pmod(F.xxhash64("vec_id"), F.lit(count)) < SAMPLE_ROWS
+        sample = table.where(drawn).limit(2 * SAMPLE_ROWS).select("vector").toArrow()["vector"].combine_chunks()
+        sample = sample.flatten().to_numpy().reshape(len(sample), -1)
         model = fit_partitions(sample, parts)
         probes = probes_for(model, sample, recall, k)
 
