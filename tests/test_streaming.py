@@ -107,3 +107,47 @@ def test_keyed_table_compacts_without_changing_results(spark, merge, expected):
         table.apply(spark.createDataFrame(rows, schema), f"batch-{i}")
     assert any(r.kind == "base" for r in table.ledger())
     assert {r.word: r.n for r in table.read().collect()} == expected
+
+
+@pytest.mark.parametrize("files", [1, 4])
+def test_windowed_counts_of_a_disordered_stream(spark, tmp_path, files):
+    """On-time lines count wherever they stand in the stream. The lines are made up for the test."""
+    hours = [30, 2, 55, 3, 1, 80, 2, 0]
+    rows = [(i, "f", i, f"w{i % 3} x", h * 3600 + 60, (h + (5 if i == 4 else 1)) * 3600) for i, h in enumerate(hours)]
+    lines = spark.createDataFrame([*rows, rows[0]], "line_id long, file_name string, line_no long, line string, w long, a long").select(
+        "line_id", "file_name", "line_no", "line", F.timestamp_seconds("w").alias("written_at"), F.timestamp_seconds("a").alias("arrived_at"))
+    for part in range(files):
+        lines.where(F.col("line_id") % files == part).coalesce(1).write.mode("append").parquet(str(tmp_path / "lines"))
+    state = str(tmp_path / "state")
+    for _ in range(2):  # the second run is a restart
+        counts, late = jobs.run_windowed_word_count(spark, str(tmp_path / "lines"), state, max_files_per_trigger=1)
+        assert counts.agg(F.sum("n")).first()[0] == 14
+        assert [r.line_id for r in late.collect()] == [4]
+
+
+def test_a_day_that_grows_is_counted_again(spark, small_dir):
+    from wordloom.sources.tables import read_table
+    lines = read_table(spark, small_dir, "text_lines").where("arrived_at < '2026-01-06'")
+    state = new_work_dir(spark, "test_growing_day")
+    incremental.apply_daily_word_counts(spark, lines.where("line_id % 3 = 0"), state)
+    table = incremental.apply_daily_word_counts(spark, lines, state)
+    assert same(table.read(), word_count(lines.dropDuplicates(["line_id"])))
+
+
+def test_house_files_with_odd_names(spark):
+    rows = [("01", 0, "1,s,c,03230,100"), ("1", 0, "2,s,c,03230,1000"), ("", 0, "3,s,c,03230,7"), ("1", 1, "bad")]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    state = new_work_dir(spark, "test_odd_names")
+    for _ in range(2):
+        table = incremental.apply_house_batches(spark, lines, state)
+        assert [tuple(r) for r in table.read().collect()] == [("03230", 1107, 3)]
+
+
+def test_an_unreadable_ledger_is_an_error(spark, tmp_path):
+    schema = spark.createDataFrame([], "word string, n long").schema
+    table = KeyedTable(spark, str(tmp_path), ["word"], schema)
+    assert table.ledger() == []
+    (tmp_path / "_ledger").mkdir()
+    (tmp_path / "_ledger" / "part-0.parquet").write_text("not a table")  # deliberately corrupted
+    with pytest.raises(Exception):
+        table.ledger()

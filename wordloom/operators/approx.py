@@ -111,7 +111,7 @@ def group_quantiles(df: DataFrame, keys: list[str], value: str, probabilities: d
 # ---------------------------------------------------------------------------------------
 
 def similar_sets(members: DataFrame, set_col: str, item_col: str, min_jaccard: float = 0.8,
-                 bands: int = 32, rows: int = 4) -> DataFrame:
+                 bands: int = 16, rows: int = 8) -> DataFrame:
     """Pairs of sets with Jaccard similarity >= ``min_jaccard``, found by MinHash LSH.
 
     Each set gets ``bands * rows`` min-hashes, computed as plain ``min`` aggregates of

@@ -84,7 +84,9 @@ def relative_frequency_stripes(lines: DataFrame, neighbors: int = 2, line_col: s
 
 def top_neighbors(lines: DataFrame, k: int = 5, neighbors: int = 2, line_col: str = "line") -> DataFrame:
     """Each word's ``k`` most frequent neighbours: ``word, rank, neighbor, n, rel_freq``."""
-    rf = share_of_group(cooccurrence_count(lines, neighbors, line_col), ["word"])
-    top = top_k_per_group(rf, ["word"], [F.col("rel_freq").desc(), F.col("neighbor").asc()], k)
-    return top.select("word", F.col("rank").cast("int"), "neighbor", "n", "rel_freq")
+    cooc = cooccurrence_count(lines, neighbors, line_col)
+    # Within a word, shares are in the order of counts, so only the best pairs need the word's total.
+    top = top_k_per_group(cooc, ["word"], [F.col("n").desc(), F.col("neighbor").asc()], k)
+    return top.join(context_totals_from_counts(cooc), "word").select(
+        "word", F.col("rank").cast("int"), "neighbor", "n", (F.col("n") / F.col("total")).alias("rel_freq"))
 

@@ -45,13 +45,13 @@ def bigram_count(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 
 def share_of_group(counts: DataFrame, group: Sequence[str], value: str = "n", out: str = "rel_freq") -> DataFrame:
-    """``value`` divided by its group's total, computed as a window over the group keys.
+    """``value`` divided by its group's total, which is summed apart and joined back.
 
-    The window reads rows that are already aggregated, so a group holds at most one row per
-    distinct partner, never raw occurrences.
+    Spark can split or broadcast the join where one group holds a large part of the rows; a
+    window would bring each group to one task.
     """
-    total = F.sum(value).over(Window.partitionBy(*group))
-    return counts.withColumn(out, F.col(value) / total)
+    totals = counts.groupBy(*group).agg(F.sum(value).alias("_total"))
+    return counts.join(totals, [*group]).select(*counts.columns, (F.col(value) / F.col("_total")).alias(out))
 
 
 def bigram_relative_frequency(lines: DataFrame, line_col: str = "line") -> DataFrame:

@@ -22,8 +22,16 @@ from wordloom.operators.tokens import words
 
 def doc_term_counts(lines: DataFrame, doc_col: str = "file_name", line_col: str = "line") -> DataFrame:
     """``doc, word, n, doc_len``: each document's token counts and its length in tokens."""
-    counts = words(lines, keep=(doc_col,), line_col=line_col).groupBy(doc_col, "word").agg(
-        F.count("*").alias("n"))
+    return with_lengths(word_counts_by_document(lines, doc_col, line_col), doc_col)
+
+
+def word_counts_by_document(lines: DataFrame, doc_col: str = "file_name", line_col: str = "line") -> DataFrame:
+    """``doc, word, n``: each document's token counts."""
+    return words(lines, keep=(doc_col,), line_col=line_col).groupBy(doc_col, "word").agg(F.count("*").alias("n"))
+
+
+def with_lengths(counts: DataFrame, doc_col: str = "file_name") -> DataFrame:
+    """Add ``doc_len``, the document's tokens; ``counts`` are read twice, so store them if they are costly."""
     lengths = counts.groupBy(doc_col).agg(F.sum("n").cast("long").alias("doc_len"))
     return counts.join(lengths, doc_col).select(doc_col, "word", "n", "doc_len")
 

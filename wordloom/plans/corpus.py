@@ -155,8 +155,13 @@ def file_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 # Documents are files: TF-IDF and what builds on it.
 # ----------------------------------------------------------------------------------------
 
+def file_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tfidf.word_counts_by_document(lines(spark, data_dir, "file_name", "line"))
+
+
 def doc_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tfidf.doc_term_counts(lines(spark, data_dir, "file_name", "line"))
+    """Token counts and lengths of files; the counts are stored, so that the text is split only once."""
+    return tfidf.with_lengths(materialize(file_word_counts(spark, data_dir), "file_word_counts"))
 
 
 def corpus_size(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,7 +175,7 @@ def n_docs(spark: SparkSession, data_dir: str):
 
 
 def document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tfidf.document_frequency(doc_term_counts(spark, data_dir), n_docs(spark, data_dir))
+    return tfidf.document_frequency(file_word_counts(spark, data_dir), n_docs(spark, data_dir))
 
 
 def tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,7 +187,7 @@ def tfidf_top_terms(spark: SparkSession, data_dir: str, k: int = 10) -> DataFram
 
 
 def inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tfidf.inverted_index(doc_term_counts(spark, data_dir))
+    return tfidf.inverted_index(file_word_counts(spark, data_dir))
 
 
 def file_similarity(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
@@ -314,7 +319,7 @@ def cooccurrence_word_vectors(spark: SparkSession, data_dir: str, dim: int = 64)
 
 def file_topics(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
     """Topic mixture of every file with tokens, from LDA over its word counts."""
-    dtc = doc_term_counts(spark, data_dir).select("file_name", "word", "n")
+    dtc = file_word_counts(spark, data_dir)
     return ml.lda_topics(dtc, k)
 
 

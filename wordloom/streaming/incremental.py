@@ -17,6 +17,7 @@ from wordloom.plans.corpus import utc_day
 from wordloom.session import new_work_dir
 from wordloom.sources import records as rec
 from wordloom.sources.corpus import distinct_lines
+from wordloom.sources.sinks import materialize
 from wordloom.sources.tables import read_table
 from wordloom.streaming.store import KeyedTable
 
@@ -24,32 +25,34 @@ WORD_COUNTS = T.StructType([T.StructField("word", T.StringType()), T.StructField
 MEAN_STATES = T.StructType([T.StructField("zip", T.StringType()), T.StructField("total", T.LongType()),
                             T.StructField("n", T.LongType())])
 
+REJECTED = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()),
+                         T.StructField("line", T.StringType()), T.StructField("reason", T.StringType())])
 
-def apply_daily_word_counts(spark: SparkSession, text_lines: DataFrame, state_dir: str,
-                            days_per_commit: int = 7) -> KeyedTable:
+
+def apply_daily_word_counts(spark: SparkSession, text_lines: DataFrame, state_dir: str) -> KeyedTable:
     """Upsert the word counts of each arrival day (UTC) into the table under ``state_dir``.
 
-    Days already in the ledger are skipped with an anti-join. Pending days are applied in
-    ascending order, up to ``days_per_commit`` consecutive days per table rewrite (counts
-    add up in any order, so a backlog costs few rewrites); every day gets its own ledger
-    row, so a re-run or a resumed run applies exactly the days still missing.
+    Days are applied in ascending order, one per commit. The ledger names each day with the number of
+    its distinct lines: a day that has grown since is counted again and only what it has gained over
+    its earlier deltas is added. Days that have not changed cost nothing.
     """
     table = KeyedTable(spark, f"{state_dir}/word_counts", ["word"], WORD_COUNTS, merge="add")
-    done = table.ledger_table().select(F.col("label").alias("batch"))
     dated = text_lines.withColumn("batch", utc_day(F.col("arrived_at")).cast("string"))
-    pending = dated.join(done, "batch", "left_anti")
-    deltas = tokens.words(distinct_lines(pending, ["batch", "line"]), keep=("batch",)).groupBy("batch", "word").agg(
-        F.count("*").alias("n"))
-    staged_path = new_work_dir(spark, "staged_daily_counts")
-    deltas.write.partitionBy("batch").parquet(staged_path)
-    labels = sorted(r.batch for r in pending.select("batch").distinct().collect())
+    sizes = {r["batch"]: r["n"] for r in dated.groupBy("batch").agg(F.countDistinct("line_id").alias("n")).collect()}
     entries = table.ledger()
-    if labels:
-        staged = spark.read.parquet(staged_path)
-        for start in range(0, len(labels), days_per_commit):
-            group = labels[start:start + days_per_commit]
-            delta = staged.where(F.col("batch").isin(group)).groupBy("word").agg(F.sum("n").alias("n"))
-            entries = table.apply_group(delta, group, entries)
+    done = {r.label for r in entries if r.kind == "delta"}
+    pending = sorted(day for day, n in sizes.items() if f"{day} {n}" not in done)
+    if not pending:
+        return table
+    lines = distinct_lines(dated.where(F.col("batch").isin(pending)), ["batch", "line"])
+    counted = materialize(tokens.words(lines, keep=("batch",)).groupBy("batch", "word").agg(F.count("*").alias("n"))
+                          .repartitionByRange("batch").sortWithinPartitions("batch"), "staged_daily_counts")
+    for day in pending:
+        delta = counted.where(F.col("batch") == day).select("word", "n")
+        for earlier in [r.snapshot for r in entries if r.kind == "delta" and r.label.split(" ")[0] == day]:
+            delta = delta.unionByName(spark.read.schema(WORD_COUNTS).parquet(earlier).select("word", (-F.col("n")).alias("n")))
+        gained = delta.groupBy("word").agg(F.sum("n").alias("n")).where("n <> 0")
+        entries = table.apply(gained, f"{day} {sizes[day]}", entries)
     return table
 
 
@@ -68,21 +71,21 @@ def apply_house_batches(spark: SparkSession, house_lines: DataFrame, state_dir:
     Pending files are applied in groups of up to ``files_per_commit`` consecutive files:
     totals and counts add up in any order, so one snapshot per group gives the same table
     as one per file while keeping the number of table rewrites small when many files
-    arrive at once. Every file still gets its own ledger row. Invalid lines of the applied
-    files are written with their reason under ``<state_dir>/rejected``.
+    arrive at once. Every file still gets its own ledger row. Invalid lines replace their rows
+    in the keyed table ``<state_dir>/rejected``, so a stopped run that is repeated stores them once.
     """
     table = KeyedTable(spark, f"{state_dir}/zip_states", ["zip"], MEAN_STATES, merge="add")
     done = table.ledger_table().select(F.col("label").alias("file_name"))
     pending = house_lines.join(done, "file_name", "left_anti")
     parsed = rec.parse_delimited(pending, rec.HOUSE_LAYOUT)
-    rec.rejected_records(parsed).write.mode("append").parquet(f"{state_dir}/rejected")
+    rejected = KeyedTable(spark, f"{state_dir}/rejected", ["file_name", "line_no"], REJECTED, merge="replace")
     states = groups.mean_states(rec.valid_records(parsed, rec.HOUSE_LAYOUT), ["file_name", "zip"], "value")
-    staged_path = new_work_dir(spark, "staged_zip_states")
-    states.write.partitionBy("file_name").parquet(staged_path)
+    # Sorted by file, so that a group of files reads only its own row groups.
+    staged = materialize(states.repartitionByRange("file_name").sortWithinPartitions("file_name"), "staged_zip_states")
     labels = sorted(r.file_name for r in pending.select("file_name").distinct().collect())
     entries = table.ledger()
     if labels:
-        staged = spark.read.parquet(staged_path)
+        rejected.apply(rec.rejected_records(parsed), f"{len(entries)} {labels[0]}")
         for start in range(0, len(labels), files_per_commit):
             group = labels[start:start + files_per_commit]
             delta = staged.where(F.col("file_name").isin(group)).groupBy("zip").agg(

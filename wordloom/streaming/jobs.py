@@ -101,26 +101,26 @@ def run_word_count(spark: SparkSession, source: str, state_dir: str | None = Non
 
 
 def run_windowed_word_count(spark: SparkSession, source: str, state_dir: str | None = None,
-                            max_files_per_trigger: int | None = None, allowed_hours: int = 2,
-                            watermark: str = "1 day") -> tuple[DataFrame, DataFrame]:
+                            max_files_per_trigger: int | None = None, allowed_hours: int = 2) -> tuple[DataFrame, DataFrame]:
     """Hourly word counts by write time; late lines go to a side table.
 
     Lateness is decided by each line's own times: a line is on time when it arrives at most
-    ``allowed_hours`` after its hour window closes. The watermark on ``written_at`` lets
-    Spark finalise a window and drop its state once no on-time line can still reach it; it
-    must exceed the lateness allowance plus the disorder of the stream. Returns the stored
-    counts and the stored late lines.
+    ``allowed_hours`` after its hour window closes, wherever it stands in the stream. Each
+    micro-batch adds its counts to the stored table, so no window is held in state and no
+    watermark can drop an on-time line of a stream that is out of order. A window is final once
+    the stream holds no line that arrived up to ``allowed_hours`` after its end. Returns the
+    stored counts and the stored late lines.
     """
     folder = _folders(spark, "streaming_windowed_word_count", state_dir)
-    table = KeyedTable(spark, f"{folder}/table", ["window_start", "word"], WINDOW_COUNTS, merge="replace")
+    table = KeyedTable(spark, f"{folder}/table", ["window_start", "word"], WINDOW_COUNTS, merge="add")
     lines = read_stream(spark, source, "text_lines", max_files_per_trigger)
-    stamped = (lines.withWatermark("written_at", watermark).dropDuplicates(["line_id"])
-               .withColumn("window_start", hour_start(F.col("written_at"))))
+    stamped = lines.dropDuplicates(["line_id"]).withColumn("window_start", hour_start(F.col("written_at")))
     on_time = stamped.where(~is_late(F.col("window_start"), F.col("arrived_at"), allowed_hours))
-    counts = (tokens.words(on_time, keep=("written_at",))
-              .groupBy(F.window("written_at", "1 hour").start.alias("window_start"), "word")
-              .agg(F.count("*").alias("n")))
-    _run(counts, f"{folder}/checkpoint", lambda df, batch_id: table.apply(df, str(batch_id)), "update")
+
+    def count(df: DataFrame, batch_id: int) -> None:
+        table.apply(df.groupBy("window_start", "word").agg(F.count("*").alias("n")), str(batch_id))
+
+    _run(tokens.words(on_time, keep=("window_start",)), f"{folder}/checkpoint", count)
 
     late_table = KeyedTable(spark, f"{folder}/late", ["line_id"], LATE, merge="replace")
     late = late_lines(read_stream(spark, source, "text_lines", max_files_per_trigger).dropDuplicates(["line_id"]),

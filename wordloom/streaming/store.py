@@ -52,18 +52,20 @@ class KeyedTable:
 
     def ledger(self) -> list:
         """Ledger rows (version, label, snapshot, kind), oldest first."""
+        return sorted(self._stored_ledger().collect(), key=lambda r: (r.version, r.kind != "base"))
+
+    def _stored_ledger(self) -> DataFrame:
+        """The stored ledger, empty only if none was written yet; any other fault is raised."""
         try:
-            rows = self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path).collect()
-        except AnalysisException:
-            return []
-        return sorted(rows, key=lambda r: (r.version, r.kind != "base"))
+            return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], LEDGER_SCHEMA)
 
     def ledger_table(self) -> DataFrame:
         """The ledger as a DataFrame, for anti-joins against pending input."""
-        try:
-            return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path).where(F.col("kind") == "delta")
-        except AnalysisException:
-            return self.spark.createDataFrame([], LEDGER_SCHEMA)
+        return self._stored_ledger().where(F.col("kind") == "delta")
 
     def applied_labels(self) -> set[str]:
         return {r.label for r in self.ledger() if r.kind == "delta"}
