@@ -96,7 +96,8 @@ def cosine_pairs(vectors: DataFrame, threshold: float = 0.8, doc_col: str = "fil
     leading part whose remaining suffix has norm below ``threshold``; two vectors with
     cosine >= threshold must share a dimension inside both prefixes (a dot product with a
     suffix of norm < t stays below t). Only prefix entries are joined to find candidates,
-    so words common to many documents mostly stay out of the join. Each candidate's exact
+    so words common to many documents mostly stay out of the join. Candidates whose common
+    prefix entries and remaining norms cannot reach the threshold are dropped. Each other one's exact
     cosine is then summed by expanding the vector with fewer dimensions and looking its
     entries up in the other. Documents and dimensions are replaced by numeric ids first so
     that the large joins compare longs, not strings.
@@ -121,10 +122,14 @@ def cosine_pairs(vectors: DataFrame, threshold: float = 0.8, doc_col: str = "fil
         Window.unboundedPreceding, Window.currentRow)
     entries = materialize(unit.withColumn("_suffix_sq", F.sum(F.col("u") * F.col("u")).over(order)),
                           "cosine_entries")
-    prefix = entries.where(F.col("_suffix_sq") >= threshold * threshold - 1e-12).select("doc_id", "dim_id", "_size")
-    a = prefix.select(F.col("doc_id").alias("a"), "dim_id", F.col("_size").alias("size_a"))
-    b = prefix.select(F.col("doc_id").alias("b"), "dim_id", F.col("_size").alias("size_b"))
-    candidates = a.join(b, "dim_id").where(F.col("a") < F.col("b")).select("a", "b", "size_a", "size_b").distinct()
+    prefix = entries.where(F.col("_suffix_sq") >= threshold * threshold - 1e-12).select("doc_id", "dim_id", "_size", "u", F.greatest(F.col("_suffix_sq") - F.col("u") * F.col("u"), F.lit(0.0)).alias("rest"))
+    a, b = (prefix.select(F.col("doc_id").alias(side), "dim_id", F.col("_size").alias(f"size_{side}"),
+                          F.col("u").alias(f"u_{side}"), F.col("rest").alias(f"rest_{side}")) for side in "ab")
+    shared = a.join(b, "dim_id").where(F.col("a") < F.col("b")).groupBy("a", "b", "size_a", "size_b").agg(
+        F.sum(F.col("u_a") * F.col("u_b")).alias("dot"), F.min("rest_a").alias("rest_a"), F.min("rest_b").alias("rest_b"))
+    # All that two vectors share up to their last common prefix entry is in ``dot``; what follows adds at
+    # most the product of the remaining norms.
+    candidates = shared.where(F.col("dot") + F.sqrt(F.col("rest_a") * F.col("rest_b")) >= threshold - 1e-9)
     small_a = F.col("size_a") <= F.col("size_b")
     probes = candidates.select(
         "a", "b",

@@ -291,16 +291,23 @@ def file_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokens.words(lines(spark, data_dir, "file_name", "line"), keep=("file_name",))
 
 
-def naive_bayes_collection_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Naive Bayes model of a file's collection from its token counts, stored as a table."""
-    model = ml.naive_bayes_model(catalogue(spark, data_dir), file_tokens(spark, data_dir))
-    return materialize(model, "naive_bayes_collection_model")
+def naive_bayes_collection_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Naive Bayes model of a file's collection from its token counts, stored as a table.
+
+    Scoring jobs read it from ``model_dir``, which must not exist yet.
+    """
+    path = model_dir or new_work_dir(spark, "naive_bayes_collection_model")
+    ml.naive_bayes_model(catalogue(spark, data_dir), file_tokens(spark, data_dir)).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
-def naive_bayes_collection_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted collection of every catalogued file, labelled or not."""
+def naive_bayes_collection_predict(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Predicted collection of every catalogued file, labelled or not.
+
+    Uses the model stored in ``model_dir``, or trains one on the catalogue's labels.
+    """
     cat = catalogue(spark, data_dir)
-    model = naive_bayes_collection_model(spark, data_dir)
+    model = spark.read.parquet(model_dir) if model_dir else naive_bayes_collection_model(spark, data_dir)
     predicted = ml.naive_bayes_predict(model, cat, file_tokens(spark, data_dir))
     return cat.select("file_name", "collection").join(predicted, "file_name").select(
         "file_name", "collection", "predicted", "score")

@@ -46,10 +46,15 @@ def zip_mean_value_exact(spark: SparkSession, data_dir: str) -> DataFrame:
         "zip", "n", "mean")
 
 
-def zip_mean_states(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mergeable (total, n) states per load batch file and zip."""
-    return groups.mean_states(read_house_records(spark, data_dir), ["file_name", "zip"], "value").select(
-        "file_name", "zip", "total", "n")
+def zip_mean_states(spark: SparkSession, data_dir: str, states_dir: str | None = None) -> DataFrame:
+    """Mergeable (total, n) states per load batch file and zip, stored as a table for later merges.
+
+    The table is written to ``states_dir``, which must not exist yet.
+    """
+    path = states_dir or new_work_dir(spark, "zip_mean_states")
+    groups.mean_states(read_house_records(spark, data_dir), ["file_name", "zip"], "value").select(
+        "file_name", "zip", "total", "n").write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def first_last(first: str = "first_name", last: str = "last_name"):
@@ -147,11 +152,13 @@ def term_count_scores(term_count_lines_df: DataFrame) -> DataFrame:
     )
 
 
-def merge_zip_mean_states(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean per zip computed only from stored per-batch-file (total, n) states."""
-    path = new_work_dir(spark, "zip_mean_states")
-    zip_mean_states(spark, data_dir).write.partitionBy("file_name").parquet(path)
-    return groups.merge_mean_states(spark.read.parquet(path), ["zip"])
+def merge_zip_mean_states(spark: SparkSession, data_dir: str, states_dir: str | None = None) -> DataFrame:
+    """Mean per zip computed only from stored per-batch-file (total, n) states.
+
+    Reads the table in ``states_dir``, or stores one from the house lines first.
+    """
+    stored = spark.read.parquet(states_dir) if states_dir else zip_mean_states(spark, data_dir)
+    return groups.merge_mean_states(stored, ["zip"])
 
 
 def approx_zip_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -121,15 +121,12 @@ def zip_mean_value_report(spark: SparkSession, data_dir: str, out_dir: str | Non
 def zip_mean_value_batched_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The same report through stored per-batch (zip, total, n) states merged per zip.
 
-    States are stored as one table partitioned by batch file, so a batch can be replaced
-    or added on its own; the merge adds totals and counts and never averages means.
+    The states are stored as a table; the merge adds totals and counts and never averages means.
     """
     hl = records.house_lines(spark, data_dir)
     parsed = materialize(rec.parse_delimited(hl, rec.HOUSE_LAYOUT), "house_records")
     houses = rec.valid_records(parsed, rec.HOUSE_LAYOUT)
-    states_path = new_work_dir(spark, "zip_mean_states")
-    groups.mean_states(houses, ["file_name", "zip"], "value").write.partitionBy("file_name").parquet(states_path)
-    stored = spark.read.parquet(states_path)
+    stored = materialize(groups.mean_states(houses, ["file_name", "zip"], "value"), "zip_mean_states")
     merged = groups.merge_mean_states(stored, ["zip"])
     table = materialize(_zip_mean_lines(merged), "zip_mean_value_batched_report")
     out = _out(spark, out_dir, "zip_mean_value_batched_report")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.functions.text import line_terminator_split
+from wordloom.sources.tables import read_table, table_path
 
 
 def distinct_lines(text_lines: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -55,6 +56,23 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return document_lines(docs, "doc_id", "text")
 
 
+def store_text_folder(spark: SparkSession, path: str, data_dir: str) -> None:
+    """Store a folder of plain text files as the tables ``text_files`` and ``text_lines`` in ``data_dir``.
+
+    Every corpus job then runs on it. Empty files are in the catalogue and have no lines; a file's
+    time of change stands for all its times, and it has no collection. The tables must not exist yet.
+    """
+    files = spark.read.format("binaryFile").load(path).select(
+        F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        F.lit(None).cast("string").alias("collection"), F.col("modificationTime").alias("modified_at"))
+    files.write.mode("errorifexists").parquet(table_path(data_dir, "text_files"))
+    times = read_table(spark, data_dir, "text_files").select(F.col("file_name").alias("doc_id"), "modified_at")
+    lines = read_lines(spark, path).join(times, "doc_id").select(
+        F.monotonically_increasing_id().alias("line_id"), F.col("doc_id").alias("file_name"), "line_no", "line",
+        F.col("modified_at").alias("written_at"), F.col("modified_at").alias("arrived_at"))
+    lines.write.mode("errorifexists").parquet(table_path(data_dir, "text_lines"))
+
+
 def document_lines(docs: DataFrame, doc_col: str, text_col: str) -> DataFrame:
     """Split multi-line documents into ``doc_id, line_no, line`` rows.
 
