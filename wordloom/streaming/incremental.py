@@ -51,8 +51,7 @@ def apply_daily_word_counts(spark: SparkSession, text_lines: DataFrame, state_di
         delta = counted.where(F.col("batch") == day).select("word", "n")
         for earlier in [r.snapshot for r in entries if r.kind == "delta" and r.label.split(" ")[0] == day]:
             delta = delta.unionByName(spark.read.schema(WORD_COUNTS).parquet(earlier).select("word", (-F.col("n")).alias("n")))
-        gained = delta.groupBy("word").agg(F.sum("n").alias("n")).where("n <> 0")
-        entries = table.apply(gained, f"{day} {sizes[day]}", entries)
+        entries = table.apply(delta, f"{day} {sizes[day]}", entries)
     return table
 
 

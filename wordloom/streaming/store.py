@@ -15,7 +15,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -105,9 +105,9 @@ class KeyedTable:
         return self._merged(self.ledger())
 
     def _append(self, entries: list, rows: list) -> list:
-        new = self.spark.createDataFrame(rows, LEDGER_SCHEMA)
-        new.coalesce(1).write.mode("append").parquet(self.ledger_path)
-        return sorted([*entries, *new.collect()], key=lambda r: (r.version, r.kind != "base"))
+        self.spark.createDataFrame(rows, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(self.ledger_path)
+        new = [Row(**dict(zip(LEDGER_SCHEMA.names, row))) for row in rows]
+        return sorted([*entries, *new], key=lambda r: (r.version, r.kind != "base"))
 
     def apply_group(self, batch: DataFrame, labels: Sequence[str], entries: list | None = None) -> list:
         """Record the rows of one or more batches as one delta, one ledger row per label.
