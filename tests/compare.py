@@ -1,5 +1,6 @@
 """Helpers to compare a Spark result with a DuckDB statement over the same tables."""
 
+import datetime
 import math
 import os
 
@@ -22,6 +23,8 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
     out = df.copy()
     for c in out.columns:
         s = out[c]
+        if s.map(lambda x: type(x) is datetime.date).any():
+            out[c] = pd.to_datetime(s)
         if isinstance(s.dtype, pd.DatetimeTZDtype):
             out[c] = s.dt.tz_convert("UTC").dt.tz_localize(None)
         if pd.api.types.is_datetime64_any_dtype(out[c]):

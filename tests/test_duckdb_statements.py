@@ -6,10 +6,10 @@ import pytest
 
 from compare import assert_same_rows
 from wordloom import plans
-from wordloom.plans import corpus, records, reports
+from wordloom.plans import corpus, insights, records, reports
 from wordloom.streaming import incremental, jobs
 
-JOBS = {name: getattr(mod, name) for mod in (corpus, records, reports, incremental, jobs) for name in dir(mod)
+JOBS = {name: getattr(mod, name) for mod in (corpus, insights, records, reports, incremental, jobs) for name in dir(mod)
         if name in plans.duckdb_sql_names()}
 
 

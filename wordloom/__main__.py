@@ -2,7 +2,7 @@
 
     python -m wordloom JOB DATA_FOLDER [--text] [--out FOLDER] [--master URL] [--show N]
 
-JOB is the name of a job function in ``wordloom.plans.corpus``, ``wordloom.plans.records``,
+JOB is the name of a job function in ``wordloom.plans.corpus``, ``wordloom.plans.insights``, ``wordloom.plans.records``,
 ``wordloom.plans.reports``, ``wordloom.streaming.incremental`` or
 ``wordloom.streaming.jobs`` (for example ``relative_frequency`` or ``zip_mean_value``).
 With ``--text`` the folder holds plain text files instead of tables. With ``--out`` the result is
@@ -15,12 +15,12 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from wordloom.plans import corpus, records, reports
+from wordloom.plans import corpus, insights, records, reports
 from wordloom.session import build_session, new_work_dir
 from wordloom.sources.corpus import store_text_folder
 from wordloom.streaming import incremental, jobs
 
-MODULES = (corpus, records, reports, incremental, jobs)
+MODULES = (corpus, insights, records, reports, incremental, jobs)
 
 
 def find_job(name: str):
@@ -28,7 +28,7 @@ def find_job(name: str):
         job = getattr(module, name, None)
         if callable(job) and inspect.isfunction(job) and not name.startswith("_"):
             params = list(inspect.signature(job).parameters)
-            if params[:2] == ["spark", "data_dir"]:
+            if params[:2] in (["spark", "data_dir"], ["spark", "text_dir"]):
                 return job
     raise SystemExit(f"unknown job: {name}")
 

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wordloom.sources.sinks import materialize
+
 
 def truncated_mean(total: Column, n: Column) -> Column:
     """``total`` divided by ``n`` toward zero, as a double; null when ``n`` is 0."""
@@ -41,6 +43,51 @@ def group_mean(df: DataFrame, keys: Sequence[str], value: str, truncate: bool =
     return merge_mean_states(mean_states(df, keys, value), keys, truncate)
 
 
+def group_quantiles(df: DataFrame, keys: Sequence[str], value: str, shares: Sequence[float]) -> DataFrame:
+    """Exact quantiles of a 32-bit integer per key: ``keys, n, q0, q1, ...``, one column per share.
+
+    A quantile lies at position ``share * (n - 1)`` of the sorted values, between two values if need be.
+    Values are first counted by their upper 16 bits, then by value only where a quantile falls, so that no
+    task sorts a whole group: a window covers at most 65,536 counts, however large the group.
+    """
+    def below(*group, order):
+        past = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum("_c").over(past), F.lit(0))
+
+    rows = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"), F.shiftright(value, 16).alias("_high"))
+    per_value = materialize(rows.groupBy(*keys, "_high", "_v").agg(F.count("*").alias("_c")), "value_counts")
+    ranges = per_value.groupBy(*keys, "_high").agg(F.sum("_c").alias("_c"))
+    sizes = ranges.groupBy(*keys).agg(F.sum("_c").alias("n"))
+    spots = [F.lit(float(s)) * (F.col("n") - 1) for s in shares]
+    wanted = F.explode(F.array(*[F.struct(F.lit(i).alias("i"), end(p).cast("long").alias("at"))
+                                 for i, p in enumerate(spots) for end in (F.floor, F.ceil)]))
+    # The position of each wanted value within its range of values.
+    within = (ranges.withColumn("_below", below(*keys, order="_high")).join(sizes, [*keys])
+              .select(*keys, "_high", "_below", "_c", "n", wanted.alias("_w"))
+              .where("_w.at >= _below AND _w.at < _below + _c")
+              .select(*keys, "_high", "n", "_w.i", (F.col("_w.at") - F.col("_below")).alias("_at")).distinct())
+    placed = (per_value.join(within.select(*keys, "_high").distinct(), [*keys, "_high"], "left_semi")
+              .withColumn("_below", below(*keys, "_high", order="_v")))
+    found = placed.join(within, [*keys, "_high"]).where("_at >= _below AND _at < _below + _c")
+    ends = found.groupBy(*keys, "n").agg(*[
+        f(F.when(F.col("i") == i, F.col("_v").cast("double"))).alias(f"_{name}{i}")
+        for i in range(len(shares)) for name, f in (("low", F.min), ("high", F.max))])
+    return ends.select(*keys, "n", *[
+        (F.col(f"_low{i}") + (p - F.floor(p)) * (F.col(f"_high{i}") - F.col(f"_low{i}"))).alias(f"q{i}")
+        for i, p in enumerate(spots)])
+
+
+def outliers(df: DataFrame, keys: Sequence[str], value: str, k: float = 3.0) -> DataFrame:
+    """Rows whose value lies more than ``k`` interquartile ranges outside the quartiles of their key.
+
+    Adds ``n``, ``q1`` and ``q3`` of the key.
+    """
+    limits = group_quantiles(df, keys, value, (0.25, 0.75)).withColumnsRenamed({"q1": "q3", "q0": "q1"})
+    margin = k * (F.col("q3") - F.col("q1"))
+    outside = (F.col(value) < F.col("q1") - margin) | (F.col(value) > F.col("q3") + margin)
+    return df.join(limits, [*keys]).where(outside).select(*df.columns, "n", "q1", "q3")
+
+
 def group_concat(df: DataFrame, keys: Sequence[str], text: Column, sep: str = " ") -> DataFrame:
     """``keys, n, names``: each group's ``text`` values sorted by UTF-8 bytes and joined.
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wordloom.functions.text import plain_tokens
 from wordloom.operators.counts import top_k_per_group
 from wordloom.sources.sinks import materialize
 from wordloom.operators.tokens import words
@@ -78,6 +79,20 @@ def top_terms(scores: DataFrame, k: int = 10, doc_col: str = "file_name") -> Dat
     return top.select(doc_col, F.col("rank").cast("int"), "word", "tfidf")
 
 
+def search(scores: DataFrame, searches: DataFrame, k: int = 10, doc_col: str = "file_name") -> DataFrame:
+    """The ``k`` documents that match each search best: ``search, rank, doc, n_matched, score``.
+
+    ``searches`` has a text column ``search``; equal ones count once. A document scores the sum of its
+    tfidf over the distinct words of the search that it holds; ties go to the smaller document.
+    """
+    wanted = searches.select("search").distinct().select(
+        "search", F.explode(F.array_distinct(plain_tokens(F.col("search")))).alias("word"))
+    matched = wanted.join(scores.select("word", doc_col, "tfidf"), "word").groupBy("search", doc_col).agg(
+        F.count("*").alias("n_matched"), F.sum("tfidf").alias("score"))
+    top = top_k_per_group(matched, ["search"], [F.col("score").desc(), F.col(doc_col).asc()], k)
+    return top.select("search", F.col("rank").cast("int"), doc_col, "n_matched", "score")
+
+
 def inverted_index(term_counts: DataFrame, doc_col: str = "file_name") -> DataFrame:
     """``word, df, postings``: the sorted list of (document, count) for every word."""
     return term_counts.groupBy("word").agg(

@@ -186,6 +186,11 @@ def tfidf_top_terms(spark: SparkSession, data_dir: str, k: int = 10) -> DataFram
     return tfidf.top_terms(tf_idf(spark, data_dir), k)
 
 
+def search_files(spark: SparkSession, data_dir: str, searches: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` files that match each text of ``searches`` (column ``search``) best by TF-IDF."""
+    return tfidf.search(tf_idf(spark, data_dir), searches, k)
+
+
 def inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return tfidf.inverted_index(file_word_counts(spark, data_dir))
 

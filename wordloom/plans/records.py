@@ -9,6 +9,7 @@ from wordloom.functions.numbers import parse_int32
 from wordloom.operators import approx, groups, tfidf
 from wordloom.session import new_work_dir
 from wordloom.sources import records as rec
+from wordloom.sources.sinks import materialize
 from wordloom.sources.tables import read_table
 
 
@@ -57,6 +58,13 @@ def zip_mean_states(spark: SparkSession, data_dir: str, states_dir: str | None =
     return spark.read.parquet(path)
 
 
+def house_value_outliers(spark: SparkSession, data_dir: str, k: float = 3.0) -> DataFrame:
+    """House records whose value lies far outside the usual range of their zip and so distorts its mean."""
+    houses = materialize(read_house_records(spark, data_dir).select("file_name", "line_no", "house_id", "zip", "value"),
+                         "house_values")
+    return groups.outliers(houses, ["zip"], "value", k)
+
+
 def first_last(first: str = "first_name", last: str = "last_name"):
     return F.concat(F.col(first), F.lit(" "), F.col(last))
 

@@ -8,14 +8,15 @@ aborting the job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.functions.numbers import decimal8, java_double
 from wordloom.operators import cooccurrence as co
-from wordloom.operators import counts, groups
+from wordloom.operators import counts, groups, tfidf
 from wordloom.plans import corpus, records
 from wordloom.sources import records as rec
+from wordloom.sources.corpus import file_id, files_below
 from wordloom.sources.sinks import key_value_line, materialize, write_lines, write_sorted_shards
 from wordloom.sources.tables import read_table
 from wordloom.session import new_work_dir
@@ -61,13 +62,13 @@ def _write_rejects(rejects: DataFrame, out: str) -> None:
     rejects.write.mode("errorifexists").parquet(out.rstrip("/") + "_rejected")
 
 
-def tfidf_report_line(word: str = "word", doc: str = "doc_id", n_text: str = "n_text",
-                      len_text: str = "doc_len_text"):
+def tfidf_report_line(word: str = "word", doc: str = "doc_id", n_text: str | Column = "n_text",
+                      len_text: str | Column = "doc_len_text") -> Column:
     """``word@doc<TAB>[df/D , n/N , score]`` with the score rounded half-even to 8 decimals."""
     return F.concat(
         F.col(word), F.lit("@"), F.col(doc), F.lit("\t["),
         F.col("df").cast("string"), F.lit("/"), F.col("n_docs").cast("string"), F.lit(" , "),
-        F.col(n_text), F.lit("/"), F.col(len_text), F.lit(" , "), decimal8(F.col("tfidf")), F.lit("]"))
+        n_text, F.lit("/"), len_text, F.lit(" , "), decimal8(F.col("tfidf")), F.lit("]"))
 
 
 def write_tfidf_report(scores: DataFrame, path: str) -> None:
@@ -94,6 +95,23 @@ def tfidf_report(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return table
 
 
+def text_folder_tfidf_report(spark: SparkSession, text_dir: str, out_dir: str | None = None) -> DataFrame:
+    """TF-IDF report lines of a folder of plain text files, named by their paths below it.
+
+    Folders below it are read too, and empty files count as documents. Names that start with ``_`` or ``.``
+    are hidden files and left out.
+    """
+    lines = spark.read.text(text_dir, lineSep="\n", recursiveFileLookup=True).select(
+        file_id(text_dir).alias("file_name"), F.col("value").alias("line"))
+    term_counts = tfidf.with_lengths(materialize(tfidf.word_counts_by_document(lines), "file_word_counts"))
+    scores = tfidf.tf_idf(term_counts, tfidf.corpus_size(files_below(spark, text_dir)).scalar())
+    line = tfidf_report_line("word", "file_name", F.col("n").cast("string"), F.col("doc_len").cast("string"))
+    table = materialize(scores.select("word", "file_name", "df", "n_docs", "n", "doc_len", "tf", "tfidf", line.alias("line")),
+                        "text_folder_tfidf_report")
+    write_lines(table, _out(spark, out_dir, "text_folder_tfidf_report"))
+    return table
+
+
 def term_count_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Term-count files ``word@doc<TAB>n/N`` built from the raw corpus."""
     table = materialize(corpus.term_count_records(spark, data_dir).withColumnRenamed("record", "line"),

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.functions.text import line_terminator_split
@@ -44,15 +45,35 @@ def read_corpus_lines(text_lines: DataFrame, text_files: DataFrame) -> DataFrame
         "line_id", "file_name", "line_no", "line", "written_at", "arrived_at", "collection")
 
 
+def file_id(path: str, file: Column | None = None) -> Column:
+    """Name of the file a row was read from (or of ``file``, a full path): its path below the folder ``path``.
+
+    Names of files given in another way, such as by a pattern, are without folders.
+    """
+    # Spark gives paths URI-encoded ("a b.txt" -> "a%20b.txt"); a literal '+' stays '+'.
+    full = F.url_decode(F.replace(F.col("_metadata.file_path") if file is None else file, F.lit("+"), F.lit("%2B")))
+    root = re.sub("^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", path).rstrip("/") + "/"
+    start = F.instr(full, root)
+    return F.when(start > 0, full.substr(start + len(root), F.length(full))).otherwise(F.substring_index(full, "/", -1))
+
+
+def files_below(spark: SparkSession, path: str) -> DataFrame:
+    """``file_name`` of every file in the folder ``path`` and below.
+
+    Scans pass over empty files, so the names come from the listing that Spark's driver makes for any scan.
+    """
+    listed = spark.read.text(path, recursiveFileLookup=True).inputFiles()
+    return spark.createDataFrame([(f,) for f in listed], "file string").select(
+        file_id(path, F.col("file")).alias("file_name"))
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Scan text files into ``doc_id, line_no, line`` rows; ``doc_id`` is the file name.
+    """Scan text files into ``doc_id, line_no, line`` rows; ``doc_id`` is the file's name below ``path``.
 
     Each file becomes one multi-line value (``wholetext``), so line numbers are exact; it
     suits corpora of many moderate files. Lines end at CRLF, CR or LF.
     """
-    # The metadata name is URI-encoded ("a b.txt" -> "a%20b.txt"); a literal '+' stays '+'.
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    docs = spark.read.text(path, wholetext=True).select(name.alias("doc_id"), F.col("value").alias("text"))
+    docs = spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(file_id(path).alias("doc_id"), F.col("value").alias("text"))
     return document_lines(docs, "doc_id", "text")
 
 
@@ -60,11 +81,14 @@ def store_text_folder(spark: SparkSession, path: str, data_dir: str) -> None:
     """Store a folder of plain text files as the tables ``text_files`` and ``text_lines`` in ``data_dir``.
 
     Every corpus job then runs on it. Empty files are in the catalogue and have no lines; a file's
-    time of change stands for all its times, and it has no collection. The tables must not exist yet.
+    time of change stands for all its times (1970 for empty files), and it has no collection. The tables must not
+    exist yet.
     """
-    files = spark.read.format("binaryFile").load(path).select(
-        F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file_name"),
-        F.lit(None).cast("string").alias("collection"), F.col("modificationTime").alias("modified_at"))
+    changed = spark.read.format("binaryFile").load(path, recursiveFileLookup=True).select(
+        file_id(path).alias("file_name"), "modificationTime")
+    files = files_below(spark, path).join(changed, "file_name", "left").select(
+        "file_name", F.lit(None).cast("string").alias("collection"),
+        F.coalesce("modificationTime", F.timestamp_seconds(F.lit(0))).alias("modified_at"))
     files.write.mode("errorifexists").parquet(table_path(data_dir, "text_files"))
     times = read_table(spark, data_dir, "text_files").select(F.col("file_name").alias("doc_id"), "modified_at")
     lines = read_lines(spark, path).join(times, "doc_id").select(
