@@ -3,8 +3,10 @@
 import math
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
+from wordloom.operators import cooccurrence, ml
 from wordloom.plans import corpus
 
 
@@ -62,3 +64,51 @@ def test_cluster_profile_adds_up(spark, small_dir):
     for r in profile:
         assert sum(r.collections.values()) == r.n_files
         assert 0 < len(r.top_words) <= 10
+
+
+# Made-up documents: each group has words of its own, and all share "the".
+GROUPS = {"sea": ["wave", "salt", "boat", "tide", "crab"], "sky": ["star", "moon", "cloud", "wind", "bird"]}
+
+
+@pytest.fixture
+def grouped_counts(spark):
+    rows = [(f"{group}{i}", word, 3 + (i + j) % 4) for group, words in GROUPS.items() for i in range(20)
+            for j, word in enumerate(words) if (i + j) % 5] + [(f"{g}{i}", "the", 2) for g in GROUPS for i in range(20)]
+    return spark.createDataFrame(rows, "file_name string, word string, n long")
+
+
+def test_kmeans_finds_planted_groups(grouped_counts):
+    rows = ml.spherical_kmeans(grouped_counts, k=2, weight_col="n", seed=8).collect()
+    found = {(r.file_name[:3], r.cluster) for r in rows}
+    assert len(rows) == 40 and len(found) == 2 and len({c for _, c in found}) == 2
+
+
+def test_topics_and_their_words_follow_planted_groups(grouped_counts):
+    mixtures = ml.lda_topics(grouped_counts, k=2, max_iter=60)
+    topics = {(r.file_name[:3], r.top_topic) for r in mixtures.collect()}
+    assert len(topics) == 2 and len({t for _, t in topics}) == 2
+    for group, topic in topics:
+        words = {r.word for r in ml.topic_words(grouped_counts, mixtures, 6).where(f"topic = {topic}").collect()}
+        assert set(GROUPS[group]) <= words
+
+
+def test_words_in_like_places_are_neighbors(spark):
+    # "big" and "large" stand between the same words, as do "red" and "scarlet".
+    near = {"big": "house tree dog", "large": "house tree dog", "red": "ink rose wine", "scarlet": "ink rose wine"}
+    lines = [(f"{w} {c}",) for w, around in near.items() for c in around.split()] * 3
+    counts = cooccurrence.cooccurrence_count(spark.createDataFrame(lines, "line string"))
+    vectors = ml.word_vectors(ml.ppmi(counts), dim=8)
+    first = {r.word: r.neighbor for r in ml.nearest_neighbors(vectors, k=1).collect()}
+    assert [first[w] for w in ("big", "large", "red", "scarlet")] == ["large", "big", "scarlet", "red"]
+
+
+def test_nearest_neighbors_agree_with_all_distances(spark, small_dir):
+    vectors = corpus.cooccurrence_word_vectors(spark, small_dir).toPandas()
+    matrix = np.stack(vectors["vector"])
+    cosines = matrix @ matrix.T
+    np.fill_diagonal(cosines, -2)
+    tenth = dict(zip(vectors["word"], np.sort(cosines, axis=1)[:, -10]))
+    table = spark.createDataFrame(vectors)
+    rows = ml.nearest_neighbors(table, cell_rows=50).collect()
+    assert len({(r.word, r.neighbor) for r in rows}) == len(rows) == 10 * len(vectors)
+    assert sum(r.similarity >= tenth[r.word] - 1e-9 for r in rows) >= 0.9 * len(rows)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordloom.session import cut_lineage
+from wordloom.session import keep_partitioned
 from wordloom.sources.sinks import materialize
 
 
@@ -25,11 +25,10 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     is below ``tol`` and raises if ``max_iter`` steps do not get there. Output ``node, rank`` summing to 1.
     """
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
-    # The edge table is the large input of every step: it is hash-partitioned by source once
-    # and checkpointed with that partitioning, so each step only moves the (small) rank
-    # table to the edges, never the edges.
-    probs = cut_lineage(edges.join(out_weight, "src").select(
-        "src", "dst", (F.col("weight") / F.col("_out")).alias("p")).repartition("src"))
+    # The edge table is the large input of every step: it stays partitioned by source, so each step only
+    # moves the (small) rank table to the edges, never the edges.
+    probs = keep_partitioned(materialize(edges.join(out_weight, "src").select(
+        "src", "dst", (F.col("weight") / F.col("_out")).alias("p")), "pagerank_edges"), "src")
     has_out = out_weight.select(F.col("src").alias("node"), F.lit(True).alias("_src"))
     info = materialize(nodes.select("node").distinct().join(has_out, "node", "left").select(
         "node", F.coalesce("_src", F.lit(False)).alias("has_out")), "pagerank_nodes")
@@ -50,8 +49,10 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
         if step % check_every == check_every - 1:
             change = ranks.agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]
             if change < tol:
+                probs.unpersist()
                 return ranks.select("node", "rank")
         ranks = ranks.drop("_old")
+    probs.unpersist()
     raise RuntimeError(f"ranks still change by more than {tol} after {max_iter} steps")
 
 

@@ -326,7 +326,12 @@ def tfidf_file_kmeans(spark: SparkSession, data_dir: str, k: int = 8) -> DataFra
 def cooccurrence_word_vectors(spark: SparkSession, data_dir: str, dim: int = 64) -> DataFrame:
     """Dense unit vectors of cleaned words from their positive PMI with non-empty neighbours."""
     cooc = co.cooccurrence_count(lines(spark, data_dir)).where(F.col("neighbor") != "")
-    return ml.random_projection_vectors(ml.ppmi(cooc), dim)
+    return ml.word_vectors(ml.ppmi(cooc), dim)
+
+
+def word_vector_neighbors(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` nearest words of every cleaned word by cosine of their co-occurrence vectors."""
+    return ml.nearest_neighbors(cooccurrence_word_vectors(spark, data_dir), k)
 
 
 def file_topics(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
@@ -335,6 +340,12 @@ def file_topics(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
     return ml.lda_topics(dtc, k)
 
 
+def topic_top_words(spark: SparkSession, data_dir: str, k: int = 8, top: int = 10) -> DataFrame:
+    """The ``top`` heaviest words of each of the ``k`` topics learned from the files."""
+    dtc = materialize(file_word_counts(spark, data_dir), "file_word_counts")
+    return ml.topic_words(dtc, ml.lda_topics(dtc, k), top)
+
+
 def bigram_count_by_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adjacent-pair counts per collection; lines of unlabelled or uncatalogued files form ``null``."""
     pairs = tokens.bigrams(labelled_lines(spark, data_dir), ids=("collection",))

@@ -64,12 +64,24 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{root}/wordloom/{purpose}-{uuid.uuid4().hex}"
 
 
+def keep_partitioned(table, *keys: str):
+    """Hold a stored table hash-partitioned by ``keys``, so that repeated joins on them move only the other side.
+
+    Lost partitions are made again from the stored table. Call ``unpersist`` when done.
+    """
+    from pyspark import StorageLevel
+
+    partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return table.repartition(partitions, *keys).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def cut_lineage(df):
     """Checkpoint ``df`` into the shared checkpoint folder, computing it only once.
 
     A reliable checkpoint writes the data in a second job; persisting first lets that job
     read the persisted blocks instead of recomputing the plan. The returned DataFrame keeps
-    the partitioning and ordering of ``df`` and reads only the checkpoint files.
+    the partitions of ``df`` and their order and reads only the checkpoint files, but Spark no longer knows
+    by which keys they were made: joins shuffle it again. See :func:`keep_partitioned`.
     """
     from pyspark import StorageLevel
 

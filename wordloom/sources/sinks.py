@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wordloom.session import new_work_dir
 
@@ -56,9 +57,9 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
 
 
-def materialize(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` as parquet under the shared checkpoint folder and return the stored table."""
+def materialize(df: DataFrame, purpose: str, schema: StructType | None = None) -> DataFrame:
+    """Write ``df`` as parquet under the shared checkpoint folder and return the stored table, read as ``schema``."""
     spark = df.sparkSession
     path = new_work_dir(spark, purpose)
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return (spark.read.schema(schema) if schema else spark.read).parquet(path)
