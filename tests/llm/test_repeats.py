@@ -96,3 +96,18 @@ def test_repeated_text(spark, monkeypatch, seed, window, most_forms):
 
 def test_no_repeated_text(spark):
     assert repeated_text.drop_repeated_text(table(spark, ["a"]).where("false")).count() == 0
+
+
+@pytest.mark.parametrize("most_forms", [10_000, 0])
+def test_rows_that_share_an_id_are_cut_one_by_one(spark, monkeypatch, most_forms):
+    monkeypatch.setattr(repeated_text, "MOST_FORMS", most_forms)
+    draw = random.Random(8)
+    numbers = [str(draw.randrange(10**5, 10**6)) for _ in range(200)]
+    passage, lead, short, other = (" ".join(numbers[a:b]) for a, b in ((0, 40), (40, 80), (80, 83), (83, 190)))
+    made = [(1, f"{passage} end"), (5, f"{lead} {passage} tail"), (5, short), (5, other)]  # made up for the test
+    docs = spark.createDataFrame(made, "doc_id long, text string")
+    alone = list(cut_bytes({i: t for i, (_, t) in enumerate(made)}, 60))
+    rows = repeated_text.drop_repeated_text(docs, 60).collect()
+    assert sorted(map(tuple, rows)) == sorted((made[i][0], *rest) for i, *rest in alone)
+    kept = {(r.doc_id, r.kept) for r in word_windows.drop_repeated_passages(docs, 12).collect()}
+    assert kept == {made[0], (5, f"{lead} tail"), made[2], made[3]}

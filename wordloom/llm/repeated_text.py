@@ -16,9 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordloom.llm.common import documents, slices
+from wordloom.llm.common import slices
 from wordloom.llm.hashing import BYTE_VALUES, Stretches, mixed
-from wordloom.llm.repeats import SLICE_BYTES, by_document, byte_units, covered, repeated_runs, window_digests
+from wordloom.llm.repeats import SLICE_BYTES, by_document, byte_units, covered, hashed_documents, repeated_runs, window_digests
 from wordloom.llm.suffix_array import suffix_array
 
 #: Windows that share a core, and the symbols of a core with its surroundings and an end mark.
@@ -90,25 +90,25 @@ def repeated_starts(texts: list[bytes], keys: np.ndarray, window: int, gram: int
 
 
 def _cut_runs(docs: DataFrame, runs: DataFrame, window: int) -> DataFrame:
-    """The bytes of runs (``doc_id, start, windows, key, copies``), taken from their documents."""
+    """The bytes of runs (``doc_id, text_hash, start, windows, key, copies``), taken from their documents."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             rows = []
-            for doc, text, wanted in zip(*(part[c].to_pylist() for c in ("doc_id", "text", "run"))):
+            for doc, text_hash, text, wanted in zip(*(part[c].to_pylist() for c in ("doc_id", "text_hash", "text", "run"))):
                 raw = text.encode()
-                rows += [(r["key"], doc, r["start"], r["copies"] == 1, raw[r["start"]:r["start"] + r["windows"] + window - 1])
+                rows += [(r["key"], doc, text_hash, r["start"], r["copies"] == 1, raw[r["start"]:r["start"] + r["windows"] + window - 1])
                          for r in wanted]
-            types = (pa.int64(), pa.int64(), pa.int32(), pa.bool_(), pa.binary())
+            types = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.bool_(), pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
-                                             ["key", "doc_id", "start", "single", "run"])
+                                             ["key", "doc_id", "text_hash", "start", "single", "run"])
 
-    asked = by_document(docs, runs.select("doc_id", F.struct("start", "windows", "key", "copies").alias("run")), "run")
-    return asked.where("run is not null").select("doc_id", "text", "run").mapInArrow(
-        cut, "key long, doc_id long, start int, single boolean, run binary")
+    asked = by_document(docs, runs.select("doc_id", "text_hash", F.struct("start", "windows", "key", "copies").alias("run")), "run")
+    return asked.where("run is not null").select("doc_id", "text_hash", "text", "run").mapInArrow(
+        cut, "key long, doc_id long, text_hash long, start int, single boolean, run binary")
 
 
 def _compare_runs(runs: DataFrame, window: int, gram: int) -> DataFrame:
-    """``doc_id, span`` for the repeated windows of runs that meet by anchor."""
+    """``doc_id, text_hash, span`` for the repeated windows of runs that meet by anchor."""
     def compare(rows: pa.Table) -> pa.RecordBatch:
         text, start = repeated_starts(rows["run"].to_pylist(), rows["key"].to_numpy().view(np.uint64), window, gram)
         single = rows["single"].to_numpy()[text]  # the others are removed as a whole
@@ -120,7 +120,8 @@ def _compare_runs(runs: DataFrame, window: int, gram: int) -> DataFrame:
         base = rows["start"].to_numpy()[text[first]]
         span = pa.StructArray.from_arrays([pa.array((base + start[first]).astype(np.int32)),
                                            pa.array((base + start[last] + window).astype(np.int32))], ["start", "stop"])
-        return pa.RecordBatch.from_arrays([pa.array(rows["doc_id"].to_numpy()[text[first]]), span], ["doc_id", "span"])
+        owner = [pa.array(rows[c].to_numpy()[text[first]]) for c in ("doc_id", "text_hash")]
+        return pa.RecordBatch.from_arrays([*owner, span], ["doc_id", "text_hash", "span"])
 
     def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
@@ -137,7 +138,7 @@ def _compare_runs(runs: DataFrame, window: int, gram: int) -> DataFrame:
             yield compare(rest)
 
     return runs.repartition("key").sortWithinPartitions("key").mapInArrow(
-        stream, "doc_id long, span struct<start:int,stop:int>")
+        stream, "doc_id long, text_hash long, span struct<start:int,stop:int>")
 
 
 def drop_repeated_text(docs: DataFrame, window: int = 200, id_col: str = "doc_id", text_col: str = "text",
@@ -146,20 +147,22 @@ def drop_repeated_text(docs: DataFrame, window: int = 200, id_col: str = "doc_id
 
     Texts are read as UTF-8 bytes, null as empty; matches lie within one document each, but may lie
     in the same one and overlap. All strings are judged on the input, so every copy goes. Rows that
-    share an id each count for themselves, and lose what is found in any of them. Output: ``doc_id, n_bytes,
+    share an id are judged one by one. Output: ``doc_id, n_bytes,
     n_removed, n_spans`` (maximal removed stretches) and ``kept``, the remaining bytes; a cut may fall
-    within a character. With ``as_text``, ``kept`` is a string without what is left of such characters.
+    within a character. With ``as_text``, ``kept`` is a string without what is left of such characters, and
+    ``text_hash`` (XXH64 of the text given) tells rows that share an id apart.
     """
-    texts = documents(docs, id_col, text_col)
+    texts = hashed_documents(docs, id_col, text_col)
     gram = max(1, window // 3)
     runs = repeated_runs(texts, byte_units, window, gram)
     span = F.struct("start", (F.col("start") + F.col("windows") + (window - 1)).alias("stop")).alias("span")
-    whole = runs.where("copies > 1").select("doc_id", span)
-    one_each = runs.where("forms > 1 and doc_id = first.doc_id and start = first.start")
+    whole = runs.where("copies > 1").select("doc_id", "text_hash", span)
+    one_each = runs.where("forms > 1 and doc_id = first.doc_id and text_hash = first.text_hash and start = first.start")
     compared = _compare_runs(_cut_runs(texts, one_each.where(F.col("forms") <= MOST_FORMS), window), window, gram)
     windows = window_digests(texts, one_each.where(F.col("forms") > MOST_FORMS), byte_units, window)
     often = windows.groupBy("h1", "h2").agg(F.count("*").alias("n")).where("n > 1")
-    counted = windows.join(often, ["h1", "h2"]).select("doc_id", F.struct("start", (F.col("start") + window).alias("stop")).alias("span"))
+    counted = windows.join(often, ["h1", "h2"]).select(
+        "doc_id", "text_hash", F.struct("start", (F.col("start") + window).alias("stop")).alias("span"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -173,9 +176,11 @@ def drop_repeated_text(docs: DataFrame, window: int = 200, id_col: str = "doc_id
                     kept = np.frombuffer(raw, np.uint8)[~gone].tobytes()
                 rows.append((doc, len(raw), removed, pieces, kept.decode(errors="ignore") if as_text else kept))
             types = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string() if as_text else pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
-                                             ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+            columns = [pa.array(c, t) for c, t in zip(zip(*rows), types)]
+            yield pa.RecordBatch.from_arrays(columns + [part["text_hash"]] * as_text,
+                                             ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"] + ["text_hash"] * as_text)
 
     every = whole.unionByName(compared).unionByName(counted)
-    return by_document(texts, every, "span").select("doc_id", "text", "span").mapInArrow(
-        cut, f"doc_id long, n_bytes long, n_removed long, n_spans long, kept {'string' if as_text else 'binary'}")
+    schema = f"doc_id long, n_bytes long, n_removed long, n_spans long, kept {'string' if as_text else 'binary'}"
+    return by_document(texts, every, "span").select("doc_id", "text_hash", "text", "span").mapInArrow(
+        cut, schema + ", text_hash long" * as_text)

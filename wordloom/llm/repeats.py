@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordloom.llm.common import slices
+from wordloom.llm.common import documents, slices
 from wordloom.llm.hashing import BASES, BYTE_VALUES, Stretches, joined, word_places
 from wordloom.sources.sinks import materialize
 
@@ -72,11 +72,16 @@ def window_runs(values: np.ndarray, starts: np.ndarray, window: int, gram: int)
             stretches.of(first, after + window - 1))
 
 
+def hashed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``doc_id, text, text_hash``: places in a text are tied to its id and its hash, as rows may share an id."""
+    return documents(docs, id_col, text_col).withColumn("text_hash", F.xxhash64("text"))
+
+
 def repeated_runs(docs: DataFrame, units: Units, window: int, gram: int) -> DataFrame:
     """The runs whose anchor occurs more than once, stored as a table.
 
-    ``key, digest, doc_id, start, windows`` name the run; ``copies`` counts the runs with the same
-    text, ``first`` is the least ``(doc_id, start)`` among them, and ``forms`` counts the different
+    ``docs``: as from ``hashed_documents``. ``key, digest, doc_id, text_hash, start, windows`` name the run;
+    ``copies`` counts the runs with the same text, ``first`` is the least ``(doc_id, text_hash, start)`` among them, and ``forms`` counts the different
     texts around the anchor. Counting is done on partial sums, so a passage that half of the corpus
     shares never meets in one task.
     """
@@ -85,32 +90,32 @@ def repeated_runs(docs: DataFrame, units: Units, window: int, gram: int) -> Data
             text, start, windows, key, digest = window_runs(*units(part["text"].to_pylist(), BASES[0]), window, gram)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(key.view(np.int64)), pa.array(digest.view(np.int64)), part["doc_id"].take(pa.array(text)),
-                 pa.array(start.astype(np.int32)), pa.array(windows.astype(np.int32))],
-                ["key", "digest", "doc_id", "start", "windows"])
+                 part["text_hash"].take(pa.array(text)), pa.array(start.astype(np.int32)), pa.array(windows.astype(np.int32))],
+                ["key", "digest", "doc_id", "text_hash", "start", "windows"])
 
-    runs = docs.mapInArrow(find, "key long, digest long, doc_id long, start int, windows int")
+    runs = docs.mapInArrow(find, "key long, digest long, doc_id long, text_hash long, start int, windows int")
     # Each total is stored before it is joined back: Spark can then split a join at a frequent anchor.
     shared = materialize(runs.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "shared_anchors")
     found = materialize(runs.join(shared, "key"), "anchored_runs")
     texts = materialize(found.groupBy("key", "digest").agg(
-        F.count("*").alias("copies"), F.min(F.struct("doc_id", "start")).alias("first")), "run_texts")
+        F.count("*").alias("copies"), F.min(F.struct("doc_id", "text_hash", "start")).alias("first")), "run_texts")
     forms = materialize(texts.groupBy("key").agg(F.count("*").alias("forms")), "anchor_forms")
     settled = materialize(texts.join(forms, "key"), "settled_texts")
     return materialize(found.join(settled, ["key", "digest"]), "repeated_runs")
 
 
 def by_document(docs: DataFrame, rows: DataFrame, column: str) -> DataFrame:
-    """``docs`` with all structs in ``column`` that ``rows`` hold for a document (null if none).
+    """``docs`` with all structs in ``column`` that ``rows`` hold for a document's text (null if none).
 
-    The texts are partitioned by document id in the same way each time, so that within one query
+    The texts are partitioned by id and hash in the same way each time, so that within one query
     Spark shuffles them once and reuses the exchange.
     """
-    lists = rows.groupBy("doc_id").agg(F.collect_list(column).alias(column))
-    return docs.repartition("doc_id").join(lists, "doc_id", "left")
+    lists = rows.groupBy("doc_id", "text_hash").agg(F.collect_list(column).alias(column))
+    return docs.repartition("doc_id", "text_hash").join(lists, ["doc_id", "text_hash"], "left")
 
 
 def window_digests(docs: DataFrame, runs: DataFrame, units: Units, window: int) -> DataFrame:
-    """``doc_id, start, h1, h2`` of every window in the given runs (``doc_id, start, windows``)."""
+    """``doc_id, text_hash, start, h1, h2`` of every window in the given runs (``doc_id, text_hash, start, windows``)."""
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, SLICE_BYTES):
             texts = part["text"].to_pylist()
@@ -126,12 +131,12 @@ def window_digests(docs: DataFrame, runs: DataFrame, units: Units, window: int)
             text = np.repeat(text, count)
             at = starts[text] + place
             yield pa.RecordBatch.from_arrays(
-                [part["doc_id"].take(pa.array(text)), pa.array(place.astype(np.int32)),
-                 *(pa.array(e[at].view(np.int64)) for e in every)], ["doc_id", "start", "h1", "h2"])
+                [part["doc_id"].take(pa.array(text)), part["text_hash"].take(pa.array(text)), pa.array(place.astype(np.int32)),
+                 *(pa.array(e[at].view(np.int64)) for e in every)], ["doc_id", "text_hash", "start", "h1", "h2"])
 
-    asked = by_document(docs, runs.select("doc_id", F.struct("start", "windows").alias("run")), "run")
-    return asked.where("run is not null").select("doc_id", "text", "run").mapInArrow(
-        digests, "doc_id long, start int, h1 long, h2 long")
+    asked = by_document(docs, runs.select("doc_id", "text_hash", F.struct("start", "windows").alias("run")), "run")
+    return asked.where("run is not null").select("doc_id", "text_hash", "text", "run").mapInArrow(
+        digests, "doc_id long, text_hash long, start int, h1 long, h2 long")
 
 
 def covered(spans: list[dict], length: int) -> np.ndarray:

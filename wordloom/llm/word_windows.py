@@ -10,8 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordloom.llm.common import documents, slices
-from wordloom.llm.repeats import by_document, covered, repeated_runs, window_digests, word_units
+from wordloom.llm.common import slices
+from wordloom.llm.repeats import by_document, covered, hashed_documents, repeated_runs, window_digests, word_units
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -21,22 +21,22 @@ def drop_repeated_passages(docs: DataFrame, window: int = 50, id_col: str = "doc
 
     Words are runs of anything but space and tab to carriage return. Windows are judged on the input,
     overlapping ones merge into maximal intervals. Texts shorter than ``window`` words keep all of
-    them; a null text has none. Rows that share an id count as one document in the comparison, and
-    each loses the passages found in any of them. Output: ``doc_id, n_words, n_removed, kept``, the
+    them; a null text has none. Rows that share an id count as one document in the comparison, but
+    each loses only its own repeated passages. Output: ``doc_id, n_words, n_removed, kept``, the
     kept words joined by single spaces.
 
     Rabin-Karp hashes of the windows are counted in Spark. Windows that cannot repeat, or that
     repeat together with all their neighbours, are settled in whole runs before.
     """
-    texts = documents(docs, id_col, text_col)
+    texts = hashed_documents(docs, id_col, text_col)
     runs = repeated_runs(texts, word_units, window, gram=window // 3 or 1)
     earlier = runs.where("doc_id > first.doc_id").select(
-        "doc_id", F.struct("start", (F.col("start") + F.col("windows") + (window - 1)).alias("stop")).alias("span"))
+        "doc_id", "text_hash", F.struct("start", (F.col("start") + F.col("windows") + (window - 1)).alias("stop")).alias("span"))
     open_runs = runs.where("doc_id = first.doc_id and forms > 1")
     windows = window_digests(texts, open_runs, word_units, window)
     least = windows.groupBy("h1", "h2").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     found = windows.join(least, ["h1", "h2"]).where("doc_id > first").select(
-        "doc_id", F.struct("start", (F.col("start") + window).alias("stop")).alias("span"))
+        "doc_id", "text_hash", F.struct("start", (F.col("start") + window).alias("stop")).alias("span"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
