@@ -53,3 +53,17 @@ def test_empty_tables(spark, folder, tmp_path):
     for name in ("documents", "labels"):
         spark.read.parquet(f"{folder}/{name}.parquet").where("false").write.parquet(os.path.join(tmp_path, f"{name}.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_one_row_of_each_text_stays_whole(spark):
+    """Made-up rows: one occurs three times, and three more share its id but not its text."""
+    draw = random.Random(7)
+    first, second, third = (" ".join(str(draw.randrange(10**6)) for _ in range(80)) for _ in range(3))
+    rows = [(5, first, "a")] * 3 + [(5, second, "b"), (5, third, "c"), (5, third + " ", "c"), (3, second, "d"), (8, first, "e")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    whole = [(3, second, "d"), (5, first, "a"), (5, third, "c")]
+    near = (5, third + " ", "c")  # a space at the end makes another text, but a near copy
+    for stage, extra in ((corpus_pipeline.drop_equal, [near]), (corpus_pipeline.drop_near_copies, []), (corpus_pipeline.drop_repeated_text, [])):
+        found = stage(spark, docs, "").collect()
+        assert sorted((r.doc_id, r.text if extra else r.text.strip(), r.lang) for r in found) == sorted(whole + extra)
+        docs = spark.createDataFrame(found, docs.schema)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.llm.common import documents
@@ -12,6 +12,11 @@ from wordloom.sources.sinks import materialize
 FREQUENT_SHARE = 0.001
 
 
+def text_digest(text: Column) -> Column:
+    """What equal texts have in common: SHA-256 after each run of white space became one space; null counts as empty."""
+    return F.sha2(F.regexp_replace(F.coalesce(text, F.lit("")), "[ \\t-\\r]+", " "), 256)
+
+
 def equal_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """For every document, which one of its group of equal texts stays.
 
@@ -23,8 +28,7 @@ def equal_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     are joined by broadcast, at most ``1 / FREQUENT_SHARE`` rows whatever the corpus, so the rows of
     a text with a million copies never meet in one task. The other digests are counted by a shuffle.
     """
-    text = F.regexp_replace("text", "[ \\t-\\r]+", " ")
-    rows = materialize(documents(docs, id_col, text_col).select("doc_id", F.sha2(text, 256).alias("text_sha256")),
+    rows = materialize(documents(docs, id_col, text_col).select("doc_id", text_digest(F.col("text")).alias("text_sha256")),
                        "text_digests")
     group = (F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     suspects = rows.freqItems(["text_sha256"], FREQUENT_SHARE).select(
