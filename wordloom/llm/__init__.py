@@ -6,8 +6,10 @@ Operators over a table of documents (``doc_id``, ``text``), its vectors and its
 * ``packing``: token sequences of a fixed length with as little padding as possible;
 * ``exact_dedup``, ``simhash``, ``repeated_text``, ``word_windows``: equal texts, near copies, and
   passages that occur more than once;
-* ``vector_search``: nearest neighbours through learned partitions;
-* ``url_rules``, ``toxicity``: rule lists for web addresses and a learned toxicity score.
+* ``periodic_runs``: words that repeat themselves over and over within a text;
+* ``vector_search``, ``near_vectors``: nearest neighbours through learned partitions, and near copies through binary codes;
+* ``url_rules``, ``toxicity``: rule lists for web addresses and a learned toxicity score;
+* ``conversation_repair``: the fewest edits that give conversations a well-formed order of turns.
 
 ``queries`` runs each of them over a data folder. Unless an operator says otherwise: a null text
 counts as an empty one, a row whose id is null is left out of the result (nothing could refer to

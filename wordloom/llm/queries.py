@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.llm import byte_bpe, exact_dedup, packing, repeated_text, simhash, token_files, toxicity, url_rules, vector_search, word_windows
+from wordloom.llm import (byte_bpe, exact_dedup, near_vectors, packing, repeated_text, simhash, token_files, toxicity, url_rules,
+                          vector_search, word_windows)
 from wordloom.session import new_work_dir
 
 #: Longest rule wins; a rule holds for subdomains and for all paths that begin with its own.
@@ -83,3 +84,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10 nearest other vectors of every hundredth one."""
     vectors = _table(spark, data_dir, "embeddings")
     return vector_search.nearest(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def linked_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every vector, how many near copies it has under its label and the group that they form."""
+    return near_vectors.near_vectors(_table(spark, data_dir, "embeddings"), cosine=0.98)
