@@ -4,7 +4,9 @@ import os
 import random
 
 import numpy as np
+import pytest
 import tiktoken
+from pyspark.errors import PythonException
 
 from wordloom.llm import byte_bpe
 
@@ -25,3 +27,11 @@ def test_ids_equal_library_and_decode_to_the_text(spark, monkeypatch):
         assert np.frombuffer(row.ids, "<u4").tolist() == library.encode_ordinary(text or "")
         assert row.decoded.decode() == (text or "")
     assert byte_bpe.encode_documents(docs.where("false"), RANKS).count() == 0
+
+
+def test_rows_in_another_order_are_noticed(spark):
+    """The made-up input deals its rows in a new order whenever it is read."""
+    docs = spark.createDataFrame([(i, f"text {i} of {i * i}") for i in range(200)], "doc_id long, text string").repartition(1)
+    moving = docs.mapInPandas(lambda parts: (p.sample(frac=1, random_state=random.SystemRandom().randrange(2**31)) for p in parts), docs.schema)
+    with pytest.raises(PythonException, match="another order"):
+        byte_bpe.encode_documents(moving, RANKS).collect()

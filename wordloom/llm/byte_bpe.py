@@ -11,12 +11,14 @@ from __future__ import annotations
 import base64
 import zlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
+import xxhash
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -36,6 +38,12 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+@cache
+def token_bytes(path: str) -> dict[int, bytes]:
+    """The bytes of each rank; a worker reads the file once."""
+    return {rank: token for token, rank in read_ranks(path).items()}
+
+
 def splitter(pattern: str):
     """Cuts a text into the matches of ``pattern``, with white space as Unicode defines it."""
     return regex.compile(pattern.replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}")).findall
@@ -65,6 +73,11 @@ def unpack_numbers(packed: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<u4").ravel()
 
 
+def words_checksum(words: Iterable[str]) -> int:
+    """A checksum that depends on the words and on their order."""
+    return xxhash.xxh64_intdigest("\x00".join(words).encode()) >> 1
+
+
 def _blocks(batches: Iterator[pa.RecordBatch], pattern: str) -> Iterator[tuple[int, dict[str, int], list[tuple[int, np.ndarray]]]]:
     """``(block, word numbers, [(doc_id, numbers of its words)])`` for about ``BLOCK_BYTES`` of text at a time."""
     split, size, number = splitter(pattern), 0, 0
@@ -91,30 +104,30 @@ def encode_documents(docs: DataFrame, ranks_path: str, pattern: str = PATTERN,
 
     ``ids`` are little-endian unsigned 32-bit integers and ``decoded`` the bytes they stand for. An empty
     or null text has no ids. Blocks follow the partitions of ``docs``, which are read twice, so
-    these must come from files or another source that gives the same partitions again; a block whose words
-    do not fit its texts raises an error.
+    these must come from files or another source that gives the same rows in the same order again. Both readings
+    take a checksum of each block's words in order of their numbers, and blocks that differ raise an error.
     """
     texts = documents(docs, id_col, text_col)
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def dictionaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, words, _ in _blocks(batches, pattern):
-            raw = [w.encode() for w in words]
+            raw, checksum = [w.encode() for w in words], words_checksum(words)
             bucket = np.fromiter(map(zlib.crc32, raw), np.int64, len(raw)) % buckets
             order = np.argsort(bucket, kind="stable")
             cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
             for b in np.flatnonzero(np.diff(cuts)).tolist():
                 numbers = order[cuts[b]:cuts[b + 1]]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([b], pa.int32()), pa.array([block]), pa.array([pack_numbers(numbers)]),
-                     pa.array([pack_lists([raw[i] for i in numbers.tolist()])])], ["bucket", "block", "numbers", "words"])
+                    [pa.array([b], pa.int32()), pa.array([block]), pa.array([checksum]), pa.array([pack_numbers(numbers)]),
+                     pa.array([pack_lists([raw[i] for i in numbers.tolist()])])], ["bucket", "block", "checksum", "numbers", "words"])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Every word is one match of the pattern already, so this encoding takes it whole.
         library = tiktoken.Encoding("words", pat_str=r"(?s:.+)", mergeable_ranks=read_ranks(ranks_path), special_tokens={})
         known: dict[bytes, bytes] = {}
         for batch in batches:
-            for block, numbers, words in zip(*(batch[c].to_pylist() for c in ("block", "numbers", "words"))):
+            for block, checksum, numbers, words in zip(*(batch[c].to_pylist() for c in ("block", "checksum", "numbers", "words"))):
                 ids = []
                 for word in unpack_lists(words):
                     if (found := known.get(word)) is None:
@@ -122,39 +135,41 @@ def encode_documents(docs: DataFrame, ranks_path: str, pattern: str = PATTERN,
                     ids.append(found)
                 if len(known) > KNOWN_WORDS:
                     known.clear()
-                yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([numbers]), pa.array([pack_lists(ids)])],
-                                                 ["block", "numbers", "ids"])
+                yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([checksum]), pa.array([numbers]), pa.array([pack_lists(ids)])],
+                                                 ["block", "checksum", "numbers", "ids"])
 
     def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, words, rows in _blocks(batches, pattern):
+            checksum = words_checksum(words)
             for start in range(0, len(rows), 1000):
                 part = rows[start:start + 1000]
                 counts = np.asarray([len(n) for _, n in part], "<u4")
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([block]), pa.array([len(words)]), pa.array([[d for d, _ in part]], pa.list_(pa.int64())),
+                    [pa.array([block]), pa.array([checksum]), pa.array([len(words)]), pa.array([[d for d, _ in part]], pa.list_(pa.int64())),
                      pa.array([counts.tobytes()]), pa.array([pack_numbers(np.concatenate([n for _, n in part]))])],
-                    ["block", "n_words", "doc_ids", "counts", "places"])
+                    ["block", "checksum", "n_words", "doc_ids", "counts", "places"])
 
     def reassemble(places: pa.Table, encoded: pa.Table) -> pa.Table:
         found: dict[int, bytes] = {}
         for numbers, ids in zip(encoded["numbers"].to_pylist(), encoded["ids"].to_pylist()):
             found.update(zip(unpack_numbers(numbers).tolist(), unpack_lists(ids)))
-        if any(n != len(found) for n in places["n_words"].to_pylist()):
-            raise ValueError("the documents were partitioned differently when read again")
-        token_bytes = {rank: token for token, rank in read_ranks(ranks_path).items()}
+        checksums = {*places["checksum"].to_pylist(), *encoded["checksum"].to_pylist()}
+        if len(checksums) > 1 or not places.num_rows or places["n_words"][0].as_py() != len(found):
+            raise ValueError("the documents came in another order or partitioning when read again")
+        tokens = token_bytes(ranks_path)
         rows = []
         for row in places.to_pylist():
             numbers, at = unpack_numbers(row["places"]).tolist(), 0
             for doc, count in zip(row["doc_ids"], np.frombuffer(row["counts"], "<u4").tolist()):
                 ids = b"".join(map(found.__getitem__, numbers[at:at + count]))
                 at += count
-                rows.append((doc, ids, b"".join(map(token_bytes.__getitem__, np.frombuffer(ids, "<u4").tolist()))))
+                rows.append((doc, ids, b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))))
         columns = list(zip(*rows)) or [[]] * 3
         return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.binary(), pa.binary()))],
                         names=["doc_id", "ids", "decoded"])
 
-    words = texts.mapInArrow(dictionaries, "bucket int, block long, numbers binary, words binary")
-    encoded = words.repartition(buckets, "bucket").mapInArrow(encode, "block long, numbers binary, ids binary")
-    places = texts.mapInArrow(numbered, "block long, n_words long, doc_ids array<long>, counts binary, places binary")
+    words = texts.mapInArrow(dictionaries, "bucket int, block long, checksum long, numbers binary, words binary")
+    encoded = words.repartition(buckets, "bucket").mapInArrow(encode, "block long, checksum long, numbers binary, ids binary")
+    places = texts.mapInArrow(numbered, "block long, checksum long, n_words long, doc_ids array<long>, counts binary, places binary")
     return places.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(
         reassemble, "doc_id long, ids binary, decoded binary")
