@@ -1,5 +1,6 @@
 """Address rules against a plain loop, and the toxicity score on held-out rows."""
 
+import math
 import random
 
 import numpy as np
@@ -71,3 +72,39 @@ def test_toxicity_of_odd_texts(spark, labelled):
     assert scores[1, None] == scores[2, ""] < 0.5 < scores[None, "vil"]
     nothing = toxicity.train_toxicity(labelled.where("false"), labelled)
     assert [r.score for r in toxicity.score_toxicity(odd, nothing).collect()] == [0.5] * 5
+
+
+def plain_ftrl(examples, alpha=6.0, beta=1.0, l1=8.0, l2=0.1, epochs=3, positive_weight=2.0):
+    """The same learner with one number at a time; feature -1 is the bias, which no penalty holds back."""
+    z, n = {}, {}
+
+    def weight(f):
+        free = 0.0 if f == -1 else l1
+        if abs(z.get(f, 0.0)) <= free:
+            return 0.0
+        return -(z[f] - math.copysign(free, z[f])) / ((beta + math.sqrt(n[f])) / alpha + l2)
+
+    for _ in range(epochs):
+        for found, label in examples:
+            weights = {f: weight(f) for f in [*found, -1]}
+            slope = (1 / (1 + math.exp(-sum(weights.values()))) - label) * (positive_weight if label else 1)
+            for f, w in weights.items():
+                before = n.get(f, 0.0)
+                n[f] = before + slope * slope
+                z[f] = z.get(f, 0.0) + slope - (math.sqrt(n[f]) - math.sqrt(before)) / alpha * w
+    return {f: weight(f) for f in z if weight(f)}
+
+
+def test_fit_equals_a_plain_loop():
+    draw = random.Random(2)
+    examples = []
+    for _ in range(600):
+        label = int(draw.random() < 0.3)
+        found = {draw.randrange(50) * 331_777 for _ in range(6)} | ({16_777_215 - draw.randrange(3)} if label and draw.random() < 0.8 else set())
+        examples.append((np.array(sorted(found), np.uint32), label))
+    model, expected = toxicity.fit_ftrl(examples), plain_ftrl([(f.tolist(), y) for f, y in examples])
+    assert model.bias == pytest.approx(expected.pop(-1))
+    assert dict(zip(model.features.tolist(), model.weights.tolist())) == pytest.approx(expected)
+    assert 1 < len(expected) < 51
+    nothing = toxicity.fit_ftrl([])
+    assert (len(nothing.features), nothing.bias) == (0, 0.0)

@@ -54,11 +54,16 @@ def fit_ftrl(examples: list[tuple[np.ndarray, int]], alpha: float = 6.0, beta: f
     weigh ``positive_weight`` times as much, as it is the rarer one. No examples, or only
     one kind of label, give a model that scores every text by its bias.
     """
-    bias_at = 1 << COLUMN_BITS
-    z, n = np.zeros(bias_at + 1), np.zeros(bias_at + 1)
+    # Only features that occur get a place; place 0 is the bias.
+    place = np.zeros(1 << COLUMN_BITS, np.int32)
+    for found, _ in examples:
+        place[found] = 1
+    known = np.flatnonzero(place)
+    place[known] = np.arange(1, len(known) + 1, dtype=np.int32)
+    z, n = np.zeros(len(known) + 1), np.zeros(len(known) + 1)
     for _ in range(epochs):
         for found, label in examples:
-            at = np.append(found, bias_at)
+            at = np.append(place[found], 0)
             zi, ni = z[at], n[at]
             root = np.sqrt(ni)
             free = np.append(np.full(len(found), l1), 0.0)
@@ -67,12 +72,10 @@ def fit_ftrl(examples: list[tuple[np.ndarray, int]], alpha: float = 6.0, beta: f
             error *= positive_weight if label else 1.0
             z[at] = zi + error - (np.sqrt(ni + error * error) - root) / alpha * w
             n[at] = ni + error * error
-    free = np.full(bias_at + 1, l1)
-    free[-1] = 0
-    kept = np.flatnonzero(np.abs(z) > free)
-    w = (np.sign(z[kept]) * free[kept] - z[kept]) / ((beta + np.sqrt(n[kept])) / alpha + l2)
-    has_bias = len(kept) > 0 and kept[-1] == bias_at
-    return ToxicityModel(kept[:-1] if has_bias else kept, w[:-1] if has_bias else w, float(w[-1]) if has_bias else 0.0)
+    kept = np.append(0, np.flatnonzero(np.abs(z[1:]) > l1) + 1)
+    free = np.append(0.0, np.full(len(kept) - 1, l1))
+    w = (np.sign(z[kept]) * free - z[kept]) / ((beta + np.sqrt(n[kept])) / alpha + l2)
+    return ToxicityModel(known[kept[1:] - 1], w[1:], float(w[0]))
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -97,8 +100,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
                 ["doc_id", "label", "features"])
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [(np.frombuffer(x, "<u4").astype(np.int64), y) for b in batches
-                for x, y in zip(b["features"].to_pylist(), b["label"].to_pylist())]
+        rows = [(np.frombuffer(x.as_buffer(), "<u4"), y) for b in batches for x, y in zip(b["features"], b["label"].to_pylist())]
         model = fit_ftrl(rows)
         yield pa.RecordBatch.from_arrays([pa.array(np.append(model.features, -1)), pa.array(np.append(model.weights, model.bias))],
                                          ["feature", "weight"])
