@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 from collections.abc import Iterator
 
@@ -31,6 +32,17 @@ def documents(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
                      F.coalesce(F.col(text_col), F.lit("")).alias("text")).where(F.col("doc_id").isNotNull())
 
 
+def hand_back_memory() -> None:
+    """Return freed memory to the system.
+
+    Spark uses Python workers again for later tasks, so what each of them holds on to adds up on an executor.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about ``max_bytes`` at most, or a single longer row."""
     for batch in batches:
@@ -43,3 +55,4 @@ def slices(batches: Iterator[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> I
                 yield from slices(iter((part.slice(0, half), part.slice(half))), max_bytes)
             else:
                 yield part
+    hand_back_memory()

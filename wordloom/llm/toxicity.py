@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordloom.llm.common import documents, share_package, slices
+from wordloom.llm.common import documents, hand_back_memory, share_package, slices
 from wordloom.llm.hashing import BYTE_VALUES, Stretches, joined, mixed, word_places
 
 COLUMN_BITS = 24
@@ -133,5 +133,6 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
                 sums[start:stop] += np.bincount(pairs >> COLUMN_BITS, weights, stop - start)
                 start = stop
             yield pd.Series(1 / (1 + np.exp(-np.clip(sums, -35, 35))))
+        hand_back_memory()
 
     return share_package(docs).withColumn(out_col, score(F.coalesce(F.col(text_col), F.lit(""))))
