@@ -59,6 +59,32 @@ def test_sorted_shards_keep_keys_together(spark, scratch):
     assert len(owner) == 7
 
 
+def test_shards_without_rows_get_a_file(spark, scratch):
+    for n, rows in enumerate(([], [("w", "w\t1")])):
+        out = os.path.join(scratch, f"few{n}")
+        write_sorted_shards(spark.createDataFrame(rows, "w string, line string"), out, ["w"], ["w"], shards=3)
+        parts = sorted(glob.glob(os.path.join(out, "part-*")))
+        assert [os.path.basename(p)[:10] for p in parts] == ["part-00000", "part-00001", "part-00002"]
+        assert "".join(open(p).read() for p in parts) == "".join(f"{line}\n" for _, line in rows)
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n", "\r"])
+def test_line_numbers_of_files_read_in_blocks(spark, scratch, end):
+    lines = [f"line {i} " + "x" * (i % 90) * (i % 7 > 0) for i in range(2_000)] + ["", "", "last"]
+    for name in ("a.txt", "b.txt"):
+        with open(os.path.join(scratch, name), "w", newline="") as fh:
+            fh.write(end.join(lines))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        read = read_lines(spark, scratch)
+        assert spark.read.text(scratch).rdd.getNumPartitions() > 10
+        rows = sorted(map(tuple, read.collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert rows == [(name, i, line) for name in ("a.txt", "b.txt") for i, line in enumerate(lines)]
+
+
 def test_read_delimited_generic_layout(spark):
     lines = spark.createDataFrame([("f", 0, "a,7,x"), ("f", 1, "b,z,y"), ("f", 2, "c")],
                                   "file_name string, line_no long, line string")

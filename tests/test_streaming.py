@@ -87,6 +87,45 @@ def test_incremental_zip_mean(spark, small_dir):
     assert same(incremental.incremental_zip_mean(spark, small_dir), records.zip_mean_value(spark, small_dir))
 
 
+def test_rejected_lines_survive_a_stop_before_their_states(spark, monkeypatch):
+    """Made-up house files: the job stops once the rejected lines are stored, then one more file arrives."""
+    lines = [(f"f{i}", n, line) for i in range(3) for n, line in enumerate([f"{i},street,town,0{i},100", f"bad line {i}"])]
+    table = spark.createDataFrame(lines, "file_name string, line_no long, line string")
+    state, apply_group = new_work_dir(spark, "test_rejects"), KeyedTable.apply_group
+
+    def stopped(self, *args):
+        if self.path.endswith("zip_states"):
+            raise RuntimeError("stopped")
+        return apply_group(self, *args)
+
+    monkeypatch.setattr(KeyedTable, "apply_group", stopped)
+    with pytest.raises(RuntimeError, match="stopped"):
+        incremental.apply_house_batches(spark, table.where("file_name > 'f0'"), state)
+    monkeypatch.setattr(KeyedTable, "apply_group", apply_group)
+    states = incremental.apply_house_batches(spark, table, state, files_per_commit=2)
+    rejected = KeyedTable(spark, f"{state}/rejected", ["file_name", "line_no"], incremental.REJECTED, merge="replace")
+    assert sorted(r.line for r in rejected.read().collect()) == [f"bad line {i}" for i in range(3)]
+    assert {r.zip: (r.total, r.n) for r in states.read().collect()} == {f"0{i}": (100, 1) for i in range(3)}
+    assert states.applied_labels() == {"f0", "f1", "f2"}
+    assert same(incremental.apply_house_batches(spark, table, state).read(), states.read())
+
+
+def test_windows_become_final_and_still_count_on_time_lines(spark, tmp_path):
+    """Made-up lines: the second batch makes the first hour final, the third brings an on-time line out of order."""
+    def arrive(*rows):
+        stamped = [(i, "f", i, word, f"2026-01-01 {written}", f"2026-01-01 {arrived}") for i, word, written, arrived in rows]
+        spark.createDataFrame(stamped, "line_id long, file_name string, line_no long, line string, written string, arrived string").select(
+            "line_id", "file_name", "line_no", "line", F.col("written").cast("timestamp").alias("written_at"),
+            F.col("arrived").cast("timestamp").alias("arrived_at")).coalesce(1).write.mode("append").parquet(f"{tmp_path}/lines")
+        counts, _ = jobs.run_windowed_word_count(spark, f"{tmp_path}/lines", f"{tmp_path}/state")
+        final = {r.window_start.hour: r.final for r in jobs.final_windows(spark, f"{tmp_path}/state").collect()}
+        return {(r.window_start.hour, r.word): r.n for r in counts.collect()}, final
+
+    assert arrive((1, "x", "05:10:00", "05:20:00")) == ({(5, "x"): 1}, {5: False})
+    assert arrive((2, "x", "08:00:00", "08:00:01")) == ({(5, "x"): 1, (8, "x"): 1}, {5: True, 8: False})
+    assert arrive((3, "x", "05:30:00", "07:59:00")) == ({(5, "x"): 2, (8, "x"): 1}, {5: True, 8: False})
+
+
 def test_keyed_table_skips_applied_labels(spark):
     schema = "word string, n long"
     table = KeyedTable(spark, new_work_dir(spark, "test_keyed"), ["word"], spark.createDataFrame([], schema).schema)

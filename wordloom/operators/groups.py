@@ -89,34 +89,37 @@ def outliers(df: DataFrame, keys: Sequence[str], value: str, k: float = 3.0) ->
 
 
 def group_concat(df: DataFrame, keys: Sequence[str], text: Column, sep: str = " ") -> DataFrame:
-    """``keys, n, names``: each group's ``text`` values sorted by UTF-8 bytes and joined.
+    """``keys, n, names``: each group's ``text`` values sorted by UTF-8 bytes and joined; duplicates are kept.
 
-    Duplicates are kept. The list of a group is one value by definition, so its size grows
-    with the group; keys are spread over all tasks.
+    Equal texts are counted first, so a group gathers one entry per distinct text. Its list is one value by
+    definition and must fit into an executor's memory and into the 2 GB that Spark allows a value.
     """
-    return df.groupBy(*keys).agg(
-        F.count("*").alias("n"),
-        F.array_join(F.array_sort(F.collect_list(text)), sep).alias("names"),
-    )
+    return ordered_group_concat(df, keys, text, (), sep)
 
 
 def ordered_group_concat(df: DataFrame, keys: Sequence[str], text: Column, order_by: Sequence[str],
                          sep: str = " ") -> DataFrame:
-    """``keys, n, names``: ``text`` values ordered by ``order_by`` (bytes), then by the text."""
+    """``keys, n, names`` like :func:`group_concat`, but ordered by ``order_by`` (bytes) before the text."""
     entry = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order_by)], text.alias("_text"))
-    return df.groupBy(*keys).agg(
-        F.count("*").alias("n"),
-        F.array_join(F.transform(F.array_sort(F.collect_list(entry)), lambda e: e["_text"]), sep).alias("names"),
-    )
+    counted = df.select(*keys, entry.alias("_entry")).groupBy(*keys, "_entry").agg(F.count("*").alias("_copies"))
+    repeated = F.transform(F.array_sort(F.collect_list(F.struct("_entry", "_copies"))), lambda e: F.concat(
+        e["_entry"]["_text"], F.repeat(F.concat(F.lit(sep), e["_entry"]["_text"]), (e["_copies"] - 1).cast("int"))))
+    return counted.groupBy(*keys).agg(F.sum("_copies").alias("n"), F.array_join(repeated, sep).alias("names"))
 
 
 def running_group_concat(groups: DataFrame, partition_by: Sequence[str], order_by: Sequence[str],
-                         names: str = "names", sep: str = " ") -> DataFrame:
+                         names: str = "names", sep: str = " ", max_bytes: int = 1 << 30) -> DataFrame:
     """Cumulative lists: each group's ``names`` after those of all earlier groups of its partition.
 
-    ``partition_by`` is required so that the window never spans the whole table.
+    ``partition_by`` is required so that the window never spans the whole table. A list is one value, and the last of a
+    partition holds all its names: one of more than ``max_bytes`` stops the job with an error that names the partition.
     """
     if not partition_by:
         raise ValueError("running_group_concat needs partition columns")
     w = Window.partitionBy(*partition_by).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return groups.withColumn(names, F.array_join(F.collect_list(names).over(w), sep))
+    size = F.sum(F.octet_length(names) + len(sep.encode())).over(w)
+    where = F.concat_ws(", ", *[F.concat(F.lit(f"{c} = "), F.col(c).cast("string")) for c in partition_by])
+    too_long = F.raise_error(F.concat(F.lit(f"running list of more than {max_bytes} bytes at "), where))
+    # Checked before the lists are put together.
+    checked = groups.withColumn("_size", size).withColumn(names, F.when(F.col("_size") <= max_bytes, F.col(names)).otherwise(too_long))
+    return checked.withColumn(names, F.array_join(F.collect_list(names).over(w), sep)).drop("_size")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordloom.functions.text import plain_tokens
 from wordloom.operators import cooccurrence as co
 from wordloom.operators import approx, counts, graph, ml, tfidf, tokens
 from wordloom.session import new_work_dir
@@ -124,22 +125,20 @@ def orphan_corpus_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-file profile over the union of catalogued files and files that have lines.
 
-    Token and distinct-word counts come from (file, word) counts, so a file holding a large
-    share of the corpus is reduced inside each task before any per-file grouping.
+    Lines are read once: each gives a row per token (or one without a token), and its first row stands for the
+    line. These rows are first summed per (file, word), so a file holding a large share of the
+    corpus is reduced inside each task before any per-file grouping.
     """
-    distinct = lines(spark, data_dir, "file_name", "line", "written_at")
-    per_file_lines = distinct.groupBy("file_name").agg(
-        F.count("*").alias("n_lines"), F.min("written_at").alias("first_written"),
-        F.max("written_at").alias("last_written"))
-    file_words = tokens.words(distinct, keep=("file_name",)).groupBy("file_name", "word").agg(
-        F.count("*").alias("n"))
-    per_file_words = file_words.groupBy("file_name").agg(
-        F.sum("n").cast("long").alias("n_tokens"), F.count("*").alias("n_words"))
+    rows = lines(spark, data_dir, "file_name", "line", "written_at").select(
+        "file_name", "written_at", F.posexplode_outer(plain_tokens(F.col("line"))).alias("pos", "word"))
+    per_word = rows.groupBy("file_name", "word").agg(
+        F.count("word").alias("n"), F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("lines"),
+        F.min("written_at").alias("first"), F.max("written_at").alias("last"))
+    per_file = per_word.groupBy("file_name").agg(
+        F.sum("lines").alias("n_lines"), F.sum("n").alias("n_tokens"), F.count("word").alias("n_words"),
+        F.min("first").alias("first_written"), F.max("last").alias("last_written"))
     cat = catalogue(spark, data_dir).select("file_name", "collection", F.lit(True).alias("_in"))
-    joined = (
-        per_file_lines.join(per_file_words, "file_name", "left")
-        .join(cat, "file_name", "full_outer")
-    )
+    joined = per_file.join(cat, "file_name", "full_outer")
     return joined.select(
         "file_name",
         F.coalesce("_in", F.lit(False)).alias("in_catalog"),
@@ -217,6 +216,15 @@ def utc_day(ts):
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
+def write_by_batch(table: DataFrame, batch: str, path: str) -> None:
+    """Store ``table`` (with a column ``word``) in a folder per value of ``batch``.
+
+    The rows are dealt by ranges of batch and word: a task writes few batches and a large batch is spread over
+    several tasks, so the number of files follows the data and not the number of tasks times batches.
+    """
+    table.repartitionByRange(batch, "word").sortWithinPartitions(batch).write.partitionBy(batch).parquet(path)
+
+
 def merge_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts kept as one stored table per arrival day, then merged by summing per word.
 
@@ -225,7 +233,7 @@ def merge_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     by_day = tokens.words(lines(spark, data_dir, "arrived_at", "line").withColumn("day", utc_day(F.col("arrived_at"))), keep=("day",))
     path = new_work_dir(spark, "daily_word_counts")
-    by_day.groupBy("day", "word").agg(F.count("*").alias("n")).write.partitionBy("day").parquet(path)
+    write_by_batch(by_day.groupBy("day", "word").agg(F.count("*").alias("n")), "day", path)
     return counts.merge_counts(spark.read.parquet(path).select("word", "n"), ["word"])
 
 
@@ -236,7 +244,7 @@ def merge_stripes(spark: SparkSession, data_dir: str, neighbors: int = 2) -> Dat
     per_batch = co.build_stripes(pairs.select(F.col("collection").alias("batch"), "word", "neighbor")
                                  .withColumn("_key", F.struct("batch", "word")), "_key", "neighbor")
     path = new_work_dir(spark, "collection_stripes")
-    per_batch.select("_key.batch", "_key.word", "stripe").write.partitionBy("batch").parquet(path)
+    write_by_batch(per_batch.select("_key.batch", "_key.word", "stripe"), "batch", path)
     return co.merge_stripes(spark.read.parquet(path).select("word", "stripe"))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordloom.functions.text import line_terminator_split
@@ -70,11 +70,17 @@ def files_below(spark: SparkSession, path: str) -> DataFrame:
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Scan text files into ``doc_id, line_no, line`` rows; ``doc_id`` is the file's name below ``path``.
 
-    Each file becomes one multi-line value (``wholetext``), so line numbers are exact; it
-    suits corpora of many moderate files. Lines end at CRLF, CR or LF.
+    Lines end at CRLF, CR or LF. Large files are read in blocks by many tasks: a line's number is its place in its
+    block after the lines of all earlier blocks, which are counted first. The files must not change meanwhile.
     """
-    docs = spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(file_id(path).alias("doc_id"), F.col("value").alias("text"))
-    return document_lines(docs, "doc_id", "text")
+    rows = spark.read.text(path, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"),
+        file_id(path).alias("doc_id"), F.col("value").alias("line"), F.monotonically_increasing_id().alias("_at"))
+    # The numbers rise by one within a block.
+    blocks = rows.groupBy("_file", "_block").agg(F.min("_at").alias("_first"), F.count("*").alias("_n"))
+    earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = blocks.select("_file", "_block", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift"))
+    return rows.join(starts, ["_file", "_block"]).select("doc_id", (F.col("_at") + F.col("_shift")).alias("line_no"), "line")
 
 
 def store_text_folder(spark: SparkSession, path: str, data_dir: str) -> None:

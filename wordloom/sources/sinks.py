@@ -46,10 +46,17 @@ def write_sorted_shards(df: DataFrame, path: str, shard_by: Sequence[str], sort_
                         shards: int = 3, line_col: str = "line") -> None:
     """Write exactly ``shards`` hash-partitioned files, each sorted by ``sort_by``.
 
-    All rows of one ``shard_by`` key land in the same file.
+    All rows of one ``shard_by`` key land in the same file. Shards without rows get an empty file.
     """
     (df.repartition(shards, *shard_by).sortWithinPartitions(*sort_by)
        .select(F.col(line_col)).write.mode("errorifexists").text(path))
+    # Spark writes no file for an empty partition.
+    context = df.sparkSession.sparkContext
+    folder = context._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(context._jsc.hadoopConfiguration())
+    written = {int(f.getPath().getName().split("-")[1]) for f in files.listStatus(folder) if f.getPath().getName().startswith("part-")}
+    for shard in sorted(set(range(shards)) - written):
+        files.createNewFile(context._jvm.org.apache.hadoop.fs.Path(folder, f"part-{shard:05d}-empty.txt"))
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wordloom.operators import groups, tokens
+from wordloom.operators.counts import with_global_rank
 from wordloom.plans.corpus import utc_day
-from wordloom.session import new_work_dir
+from wordloom.session import cut_lineage, new_work_dir
 from wordloom.sources import records as rec
 from wordloom.sources.corpus import distinct_lines
 from wordloom.sources.sinks import materialize
@@ -67,11 +68,12 @@ def apply_house_batches(spark: SparkSession, house_lines: DataFrame, state_dir:
     """Upsert per-zip (total, n) states of newly loaded house files, in ascending file order.
 
     Files already in the ledger are removed from the input with an anti-join against it.
-    Pending files are applied in groups of up to ``files_per_commit`` consecutive files:
+    Pending files are numbered and applied in groups of up to ``files_per_commit`` consecutive files:
     totals and counts add up in any order, so one snapshot per group gives the same table
     as one per file while keeping the number of table rewrites small when many files
-    arrive at once. Every file still gets its own ledger row. Invalid lines replace their rows
-    in the keyed table ``<state_dir>/rejected``, so a stopped run that is repeated stores them once.
+    arrive at once. Every file still gets its own ledger row; only the number of groups reaches the driver.
+    Invalid lines replace their rows in the keyed table ``<state_dir>/rejected``, so a stopped run that is repeated
+    stores them once. Their batch is named by a checksum of all pending files, so a run with other files stores them anew.
     """
     table = KeyedTable(spark, f"{state_dir}/zip_states", ["zip"], MEAN_STATES, merge="add")
     done = table.ledger_table().select(F.col("label").alias("file_name"))
@@ -79,17 +81,18 @@ def apply_house_batches(spark: SparkSession, house_lines: DataFrame, state_dir:
     parsed = rec.parse_delimited(pending, rec.HOUSE_LAYOUT)
     rejected = KeyedTable(spark, f"{state_dir}/rejected", ["file_name", "line_no"], REJECTED, merge="replace")
     states = groups.mean_states(rec.valid_records(parsed, rec.HOUSE_LAYOUT), ["file_name", "zip"], "value")
-    # Sorted by file, so that a group of files reads only its own row groups.
-    staged = materialize(states.repartitionByRange("file_name").sortWithinPartitions("file_name"), "staged_zip_states")
-    labels = sorted(r.file_name for r in pending.select("file_name").distinct().collect())
-    entries = table.ledger()
-    if labels:
-        rejected.apply(rec.rejected_records(parsed), f"{len(entries)} {labels[0]}")
-        for start in range(0, len(labels), files_per_commit):
-            group = labels[start:start + files_per_commit]
-            delta = staged.where(F.col("file_name").isin(group)).groupBy("zip").agg(
-                F.sum("total").alias("total"), F.sum("n").alias("n"))
-            entries = table.apply_group(delta, group, entries)
+    ranked = with_global_rank(cut_lineage(pending.select("file_name").distinct().orderBy("file_name")))
+    files = materialize(ranked.select("file_name", F.floor((F.col("rank") - 1) / files_per_commit).alias("group")), "pending_files")
+    count, names, last = files.agg(F.count("*"), F.bit_xor(F.xxhash64("file_name")), F.max("group")).first()
+    if count:
+        # Sorted by group, so that a group of files reads only its own row groups.
+        staged = materialize(states.join(files, "file_name").repartitionByRange("group", "file_name").sortWithinPartitions("group"),
+                             "staged_zip_states")
+        rejected.apply(rec.rejected_records(parsed), f"{count} files {names}")
+        entries = table.folders()
+        for group in range(last + 1):
+            delta = staged.where(F.col("group") == group).groupBy("zip").agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
+            entries = table.apply_group(delta, files.where(F.col("group") == group).select(F.col("file_name").alias("label")), entries)
     return table
 
 

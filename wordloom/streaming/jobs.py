@@ -28,6 +28,7 @@ HOUR_US = 3_600_000_000
 WORD_COUNTS = T.StructType([T.StructField("word", T.StringType()), T.StructField("n", T.LongType())])
 WINDOW_COUNTS = T.StructType([T.StructField("window_start", T.TimestampType()), T.StructField("word", T.StringType()),
                               T.StructField("n", T.LongType())])
+ARRIVALS = T.StructType([T.StructField("batch", T.LongType()), T.StructField("newest", T.TimestampType())])
 MEAN_STATES = T.StructType([T.StructField("zip", T.StringType()), T.StructField("total", T.LongType()),
                             T.StructField("n", T.LongType())])
 PAIR_COUNTS = T.StructType([T.StructField("word", T.StringType()), T.StructField("neighbor", T.StringType()),
@@ -107,9 +108,8 @@ def run_windowed_word_count(spark: SparkSession, source: str, state_dir: str | N
     Lateness is decided by each line's own times: a line is on time when it arrives at most
     ``allowed_hours`` after its hour window closes, wherever it stands in the stream. Each
     micro-batch adds its counts to the stored table, so no window is held in state and no
-    watermark can drop an on-time line of a stream that is out of order. A window is final once
-    the stream holds no line that arrived up to ``allowed_hours`` after its end. Returns the
-    stored counts and the stored late lines.
+    watermark can drop an on-time line of a stream that is out of order. Returns the
+    stored counts and the stored late lines; :func:`final_windows` tells which counts are final.
     """
     folder = _folders(spark, "streaming_windowed_word_count", state_dir)
     table = KeyedTable(spark, f"{folder}/table", ["window_start", "word"], WINDOW_COUNTS, merge="add")
@@ -117,10 +117,17 @@ def run_windowed_word_count(spark: SparkSession, source: str, state_dir: str | N
     stamped = lines.dropDuplicates(["line_id"]).withColumn("window_start", hour_start(F.col("written_at")))
     on_time = stamped.where(~is_late(F.col("window_start"), F.col("arrived_at"), allowed_hours))
 
+    arrivals = KeyedTable(spark, f"{folder}/arrivals", ["batch"], ARRIVALS, merge="replace")
+
     def count(df: DataFrame, batch_id: int) -> None:
-        table.apply(df.groupBy("window_start", "word").agg(F.count("*").alias("n")), str(batch_id))
+        counts = df.groupBy("window_start", "word").agg(F.count("*").alias("n"), F.max("arrived_at").alias("newest")).persist()
+        try:
+            table.apply(counts, str(batch_id))
+            arrivals.apply(counts.agg(F.lit(batch_id).alias("batch"), F.max("newest").alias("newest")), str(batch_id))
+        finally:
+            counts.unpersist()
 
-    _run(tokens.words(on_time, keep=("window_start",)), f"{folder}/checkpoint", count)
+    _run(tokens.words(on_time, keep=("window_start", "arrived_at")), f"{folder}/checkpoint", count)
 
     late_table = KeyedTable(spark, f"{folder}/late", ["line_id"], LATE, merge="replace")
     late = late_lines(read_stream(spark, source, "text_lines", max_files_per_trigger).dropDuplicates(["line_id"]),
@@ -129,6 +136,20 @@ def run_windowed_word_count(spark: SparkSession, source: str, state_dir: str | N
     return table.read(), late_table.read()
 
 
+def final_windows(spark: SparkSession, state_dir: str, allowed_hours: int = 2) -> DataFrame:
+    """``window_start, final`` for every hour with counts stored under ``state_dir``.
+
+    An hour is final once a line has arrived that would be late for it: in a stream in order of arrival
+    nothing can be added any more. Should an on-time line still follow out of order, it is counted all the same.
+    """
+    folder = state_dir.rstrip("/")
+    arrivals = KeyedTable(spark, f"{folder}/arrivals", ["batch"], ARRIVALS, merge="replace").read()
+    late = KeyedTable(spark, f"{folder}/late", ["line_id"], LATE, merge="replace").read()
+    newest = arrivals.select("newest").unionByName(late.select(F.col("arrived_at").alias("newest"))).agg(F.max("newest")).scalar()
+    hours = KeyedTable(spark, f"{folder}/table", ["window_start", "word"], WINDOW_COUNTS, merge="add").read().select("window_start").distinct()
+    return hours.select("window_start", is_late(F.col("window_start"), newest, allowed_hours).alias("final"))
+
+
 def late_lines(lines: DataFrame, allowed_hours: int = 2) -> DataFrame:
     """Lines arriving too late for their hourly window, with the window and the delay."""
     stamped = lines.withColumn("window_start", hour_start(F.col("written_at")))

@@ -63,6 +63,11 @@ class KeyedTable:
                 raise
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
 
+    def folders(self) -> list:
+        """The ledger with one row per stored folder, without labels."""
+        stored = self._stored_ledger().select("version", F.lit(None).cast("string").alias("label"), "snapshot", "kind").distinct()
+        return sorted(stored.collect(), key=lambda r: (r.version, r.kind != "base"))
+
     def ledger_table(self) -> DataFrame:
         """The ledger as a DataFrame, for anti-joins against pending input."""
         return self._stored_ledger().where(F.col("kind") == "delta")
@@ -102,24 +107,26 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current table: the latest base merged with the deltas after it."""
-        return self._merged(self.ledger())
+        return self._merged(self.folders())
 
     def _append(self, entries: list, rows: list) -> list:
         self.spark.createDataFrame(rows, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(self.ledger_path)
         new = [Row(**dict(zip(LEDGER_SCHEMA.names, row))) for row in rows]
         return sorted([*entries, *new], key=lambda r: (r.version, r.kind != "base"))
 
-    def apply_group(self, batch: DataFrame, labels: Sequence[str], entries: list | None = None) -> list:
+    def apply_group(self, batch: DataFrame, labels: Sequence[str] | DataFrame, entries: list | None = None) -> list:
         """Record the rows of one or more batches as one delta, one ledger row per label.
 
-        Labels already applied are skipped; ``batch`` must then not contain their rows.
+        Labels already applied are skipped; ``batch`` must then not contain their rows. Labels given as a table
+        (column ``label``) go to the ledger without passing through the driver; none of them may have been applied yet.
         Returns the updated ledger so that a loop over many batches reads it only once.
         """
         entries = self.ledger() if entries is None else entries
-        done = {r.label for r in entries if r.kind == "delta"}
-        labels = [label for label in labels if label not in done]
-        if not labels:
-            return entries
+        if not isinstance(labels, DataFrame):
+            done = {r.label for r in entries if r.kind == "delta"}
+            labels = [label for label in labels if label not in done]
+            if not labels:
+                return entries
         version = (max(r.version for r in entries) + 1) if entries else 0
         rows = batch.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
         if self.merge == "add":
@@ -127,7 +134,12 @@ class KeyedTable:
                 *[F.sum(v).cast(self.schema[v].dataType).alias(v) for v in self.values])
         folder = f"{self.path}/deltas/v={version:012d}-{uuid.uuid4().hex}"
         rows.write.mode("errorifexists").parquet(folder)
-        entries = self._append(entries, [(version, label, folder, "delta") for label in labels])
+        if isinstance(labels, DataFrame):
+            labels.select(F.lit(version).cast("long").alias("version"), "label", F.lit(folder).alias("snapshot"),
+                          F.lit("delta").alias("kind")).coalesce(1).write.mode("append").parquet(self.ledger_path)
+            entries = [*entries, Row(version=version, label=None, snapshot=folder, kind="delta")]
+        else:
+            entries = self._append(entries, [(version, label, folder, "delta") for label in labels])
         _, deltas = self._parts(entries)
         if len(deltas) >= self.compact_every:
             base = f"{self.path}/base/v={version:012d}-{uuid.uuid4().hex}"
