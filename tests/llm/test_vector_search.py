@@ -41,3 +41,18 @@ def test_recall_with_many_partitions(spark, monkeypatch):
     assert len(rows) == len(true) == 800
     assert len(found.keys() & true.keys()) >= 0.9 * len(true)
     assert all(found[pair] == true[pair] for pair in found.keys() & true.keys())
+
+
+def test_small_tables_use_learned_partitions(spark):
+    """Made-up vectors; most queries have another length than the rows."""
+    draw = np.random.RandomState(6)
+    vectors = {i: draw.standard_normal(24) for i in range(500)}
+    assert [vector_search.partitions_for(n) for n in (0, 100, 500, 60_000, 10**9)] == [1, 1, 8, 20, 266]
+    rows = [(i, v.tolist()) for i, v in vectors.items()]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    queries = spark.createDataFrame(rows[:50] + [(1000 + i, [1.0, 2.0]) for i in range(90)], table.schema)
+    found = {(r.query_id, r.vec_id) for r in vector_search.nearest(table, queries).collect()}
+    true = {(q, i) for q in range(50) for _, i in exact(vectors, q, 10)}
+    assert len(found) == len(true) and len(found & true) >= 0.9 * len(true)
+    # With more neighbours wanted than a partition holds, all others are found.
+    assert vector_search.nearest(table, queries.where("vec_id = 3"), k=600).count() == 499
