@@ -4,6 +4,7 @@ import math
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from wordloom.operators import cooccurrence, ml
@@ -84,7 +85,7 @@ def test_kmeans_finds_planted_groups(grouped_counts):
 
 
 def test_topics_and_their_words_follow_planted_groups(grouped_counts):
-    mixtures = ml.lda_topics(grouped_counts, k=2, max_iter=60)
+    mixtures = ml.lda_topics(grouped_counts, k=2)
     topics = {(r.file_name[:3], r.top_topic) for r in mixtures.collect()}
     assert len(topics) == 2 and len({t for _, t in topics}) == 2
     for group, topic in topics:
@@ -102,8 +103,14 @@ def test_words_in_like_places_are_neighbors(spark):
     assert [first[w] for w in ("big", "large", "red", "scarlet")] == ["large", "big", "scarlet", "red"]
 
 
-def test_nearest_neighbors_agree_with_all_distances(spark, small_dir):
-    vectors = corpus.cooccurrence_word_vectors(spark, small_dir).toPandas()
+@pytest.mark.parametrize("made_up", [0, 6000])
+def test_nearest_neighbors_agree_with_all_distances(spark, small_dir, made_up):
+    """On the corpus's words, and on more made-up ones whose vectors are without structure."""
+    if made_up:
+        loose = np.random.RandomState(2).standard_normal((made_up, 32))
+        vectors = pd.DataFrame({"word": [f"w{i}" for i in range(made_up)], "vector": (loose / np.linalg.norm(loose, axis=1)[:, None]).tolist()})
+    else:
+        vectors = corpus.cooccurrence_word_vectors(spark, small_dir).toPandas()
     matrix = np.stack(vectors["vector"])
     cosines = matrix @ matrix.T
     np.fill_diagonal(cosines, -2)
