@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wordloom.functions.text import plain_tokens
 from wordloom.operators import cooccurrence as co
-from wordloom.operators import approx, counts, graph, ml, tfidf, tokens
+from wordloom.operators import approx, counts, graph, ml, phrases, spelling, tfidf, tokens
 from wordloom.session import new_work_dir
 from wordloom.sources.sinks import materialize
 from wordloom.sources.corpus import attach_collection, distinct_lines
@@ -97,6 +97,19 @@ def top_neighbors(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     return co.top_neighbors(lines(spark, data_dir), k)
 
 
+def phrase_search(spark: SparkSession, data_dir: str, searched: DataFrame) -> DataFrame:
+    """Every place in the corpus where a phrase of ``searched`` (column ``phrase``) occurs word for word, with its line."""
+    found = phrases.find_phrases(lines(spark, data_dir, "file_name", "line_no", "line"), searched)
+    return found.select("phrase", "line_id", "pos", "file_name", "line_no", "line")
+
+
+def word_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each cleaned word that looks like a misspelling, the similar and far more frequent word; A-Z count as a-z."""
+    lower = F.translate("word", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    words = tokens.clean_tokens(lines(spark, data_dir), ids=()).where("word <> ''").groupBy(lower.alias("word")).agg(F.count("*").alias("n"))
+    return spelling.spelling_variants(words)
+
+
 def labelled_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct lines with their file's collection (null when unlabelled or uncatalogued)."""
     return attach_collection(lines(spark, data_dir, "file_name", "line"), catalogue(spark, data_dir))
