@@ -49,7 +49,7 @@ class TextEncoder:
     changes no result. Strings of special tokens are ordinary text.
     """
 
-    def __init__(self, path: str, max_words: int = 300_000):
+    def __init__(self, path: str, max_words: int = 500_000):
         self.library = Tokenizer.from_file(path)
         self.library.encode_special_tokens = True
         self.model = self.library.model
