@@ -1,10 +1,11 @@
 """Phrases and spelling variants against plain Python."""
 
 import random
+from collections import defaultdict
 
 import pytest
 
-from wordloom.operators.phrases import find_phrases
+from wordloom.operators.phrases import find_phrases, frequent_phrases
 from wordloom.operators.spelling import spelling_variants
 
 
@@ -27,6 +28,32 @@ def test_phrases_of_any_length(spark):
     assert nothing.count() == 0
 
 
+def set_phrases(lines, min_count):
+    places = defaultdict(list)
+    for name, line in lines:
+        words = (line or "").split()
+        for i in range(len(words)):
+            for j in range(i + 2, len(words) + 1):
+                places[tuple(words[i:j])].append(name)
+    absorbed = {part for p, at in places.items() for part in (p[1:], p[:-1]) if len(places.get(part, ())) == len(at)}
+    return {(" ".join(p), len(p), len(at), len(set(at))) for p, at in places.items() if len(at) >= min_count and p not in absorbed}
+
+
+@pytest.mark.parametrize("min_count", [2, 5])
+def test_frequent_phrases_equal_all_runs(spark, min_count):
+    """Made-up lines of few words, with a long passage that recurs whole, cut and with one word changed."""
+    draw = random.Random(9)
+    lines = [(f"f{i % 7}", "  ".join(draw.choices(["a", "b", "B", "a,", "c"], k=draw.randint(0, 12)))) for i in range(80)]
+    passage = [f"w{i}" for i in range(45)]
+    lines += [(f"g{i}", "\t".join(passage[i % 3:])) for i in range(6)] + [("g0", " ".join(passage))] * 3
+    lines += [("h", " ".join(passage[:20] + ["x"] + passage[21:]))] * 2 + [("h", "x x x x x x x x x"), ("h", None), ("h", " "), ("h", "one")]
+    found = frequent_phrases(spark.createDataFrame(lines, "file_name string, line string"), min_count).collect()
+    expected = set_phrases(lines, min_count)
+    assert len(found) == len(expected) and {tuple(r) for r in found} == expected
+    assert max(r.n_tokens for r in found) > 40
+    assert frequent_phrases(spark.createDataFrame([], "file_name string, line string")).count() == 0
+
+
 def distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):

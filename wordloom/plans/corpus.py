@@ -103,6 +103,11 @@ def phrase_search(spark: SparkSession, data_dir: str, searched: DataFrame) -> Da
     return found.select("phrase", "line_id", "pos", "file_name", "line_no", "line")
 
 
+def frequent_phrases(spark: SparkSession, data_dir: str, min_count: int = 5) -> DataFrame:
+    """The corpus's set phrases: token sequences of any length that keep coming back, without fragments of longer ones."""
+    return phrases.frequent_phrases(lines(spark, data_dir, "file_name", "line"), min_count)
+
+
 def word_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each cleaned word that looks like a misspelling, the similar and far more frequent word; A-Z count as a-z."""
     lower = F.translate("word", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
