@@ -4,9 +4,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from wordloom.llm import repeated_text, word_windows
+from wordloom.llm import repeated_text, repeats, word_windows
+from wordloom.llm.hashing import BASES, Stretches
 from wordloom.llm.suffix_array import suffix_array
 
 
@@ -111,3 +113,26 @@ def test_rows_that_share_an_id_are_cut_one_by_one(spark, monkeypatch, most_forms
     assert sorted(map(tuple, rows)) == sorted((made[i][0], *rest) for i, *rest in alone)
     kept = {(r.doc_id, r.kept) for r in word_windows.drop_repeated_passages(docs, 12).collect()}
     assert kept == {made[0], (5, f"{lead} tail"), made[2], made[3]}
+
+
+@pytest.mark.parametrize("units", [repeats.byte_units, repeats.word_units])
+def test_long_texts_are_hashed_in_parts(monkeypatch, units):
+    """Parts far shorter than the texts give the same windows, anchors and hashes as one pass."""
+    made = [t or "" for t in texts(["the", "Of", "été", "a", "b"], 8)]
+    values, starts = units(made)
+    monkeypatch.setattr(repeats, "PART_UNITS", 37)
+    assert (units(made)[0] == values).all()
+
+    def windows(part):
+        text, start, count, key, digest, digest2 = repeats.window_runs(values, starts, 12, 4, part)
+        assert (count > 0).all()
+        for base, hashes in zip(BASES, (digest, digest2)):
+            begin = starts[text] + start
+            assert (Stretches(values, base).of(begin, begin + count + 11) == hashes).all()
+        return {(t, s + i): k for t, s, n, k in zip(text.tolist(), start.tolist(), count.tolist(), key.tolist()) for i in range(n)}
+
+    whole = windows(10**6)
+    assert len(whole) == sum(max(0, n - 12) for n in np.diff(starts).tolist())
+    assert windows(50) == whole == windows(13)
+    at = np.array([3, 200, 50, 49, 51, 3])
+    assert (repeats.digests_at(values, at, 12, BASES[1], 50) == Stretches(values, BASES[1]).every(12)[at]).all()
