@@ -11,7 +11,7 @@ from wordloom.sources.sinks import materialize
 SHORT_WORD = 20
 
 
-def _shortened(word: Column, most: int) -> Column:
+def shortened(word: Column, most: int) -> Column:
     """``word`` and all that is left of it without up to ``most`` of its characters."""
     left = F.array(word)
     for _ in range(most):
@@ -50,7 +50,7 @@ def spelling_variants(counts: DataFrame, min_length: int = 5, max_distance: int
     nothing = F.array().cast("array<string>")
 
     def keyed(rows: DataFrame, parts: Column) -> DataFrame:
-        keys = F.concat(F.when(short, _shortened(F.col("word"), max_distance)).otherwise(nothing), F.when(long, parts).otherwise(nothing))
+        keys = F.concat(F.when(short, shortened(F.col("word"), max_distance)).otherwise(nothing), F.when(long, parts).otherwise(nothing))
         return rows.select("word", "n", F.explode(F.array_distinct(keys)).alias("key")).where("key is not null")
 
     rare = keyed(words.where(F.col("n") * min_ratio <= most), F.flatten(F.array(*[

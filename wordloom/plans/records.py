@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wordloom.functions.numbers import parse_int32
 from wordloom.operators import approx, groups, tfidf
+from wordloom.operators import people as matching
 from wordloom.session import new_work_dir
 from wordloom.sources import records as rec
 from wordloom.sources.sinks import materialize
@@ -98,6 +99,13 @@ def running_zip_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.running_group_concat(per_group, ["zip"], ["age"]).select("zip", "age", "names")
 
 
+def duplicate_people(spark: SparkSession, people: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Pairs of records in ``people`` that are probably one person; ``people`` with each person once goes to ``out_dir`` as parquet."""
+    pairs = materialize(matching.duplicate_people(people), "duplicate_people")
+    matching.each_person_once(people, pairs).write.mode("errorifexists").parquet(out_dir or new_work_dir(spark, "people_once"))
+    return pairs
+
+
 def zip_housing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Houses and people side by side per zip number.
 
