@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from wordloom.operators import people as matching
 from wordloom.operators.people import duplicate_people, each_person_once
 
 SCHEMA = "file_name string, line_no long, last_name string, first_name string, age int, zip int, note string"
@@ -43,6 +44,18 @@ def test_common_names_in_a_large_zip_stay_apart(spark, strangers):
     assert pairs_of(duplicate_people(spark.createDataFrame(crowd + strangers, SCHEMA))) == set()
 
 
+def test_meeting_keys_are_not_sent_to_every_task(spark, strangers, monkeypatch):
+    plans, store = {}, matching.materialize
+
+    def noted(frame, purpose):
+        plans[purpose] = frame._jdf.queryExecution().executedPlan().toString()
+        return store(frame, purpose)
+
+    monkeypatch.setattr(matching, "materialize", noted)
+    duplicate_people(spark.createDataFrame(strangers, SCHEMA))
+    assert "Generate explode" in plans["similar_people"] and "Broadcast" not in plans["similar_people"]
+
+
 def test_no_people(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert duplicate_people(empty).collect() == []

@@ -86,11 +86,16 @@ def duplicate_people(people: DataFrame, min_probability: float = 0.5) -> DataFra
         rated = rated.join(records.groupBy(column).agg(F.count("*").alias(f"n_{column}")), column)
     strangers = F.col("n_zip") * (F.col("n_first") / total) * (F.col("n_last") / total) * (F.col("n_age") / total)
     most = 1.0 / min_probability - 1.0
-    rated = materialize(rated.withColumn("strangers", strangers).where(F.col("strangers") <= most)
-                        .select("id", "first", "last", "age", "zip", "strangers"), "rated_people")
-    met = rated.select(F.explode(_meeting_keys()).alias("key"), F.struct("*").alias("person"))
-    a, b = (met.select("key", F.col("person").alias(side)) for side in "ab")
-    pairs = a.join(b, "key").where("a.id < b.id AND a.zip = b.zip").select(
+    rated = materialize(rated.withColumn("strangers", strangers).where(F.col("strangers") <= most).select(
+        F.monotonically_increasing_id().alias("record"), "id", "first", "last", "age", "zip", "strangers"), "rated_people")
+    # Each record has many keys, so only its number travels with them. Spark judges them by the size of the few stored
+    # records and would send them all to every task; the hints have both sides sorted instead.
+    keys = rated.select("record", F.explode(_meeting_keys()).alias("key"))
+    met = keys.select("key", F.col("record").alias("record_a")).join(
+        keys.select("key", F.col("record").alias("record_b")).hint("merge"), "key").where("record_a != record_b").select("record_a", "record_b").distinct()
+    for side in "ab":
+        met = met.join(rated.select(F.col("record").alias(f"record_{side}"), F.struct("*").alias(side)).hint("merge"), f"record_{side}")
+    pairs = met.where("a.id < b.id AND a.zip = b.zip").select(
         F.col("a.id").alias("a"), F.col("b.id").alias("b"), _difference().alias("difference"),
         F.greatest("a.strangers", "b.strangers").alias("strangers")).where("difference IS NOT NULL")
     pairs = materialize(pairs.distinct(), "similar_people")
