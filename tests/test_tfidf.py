@@ -1,4 +1,6 @@
-"""Similar documents are found without comparing all of them whole. All words are made up."""
+"""Similar documents and searches compare few documents, and still find what comparing all of them finds. All words are made up."""
+
+from collections import defaultdict
 
 import pytest
 
@@ -27,3 +29,22 @@ def test_documents_that_share_one_rare_word_are_not_compared_whole(spark, stored
     assert [(r.file_a, r.file_b) for r in found] == [("d07", "d30")]
     assert found[0].cosine == pytest.approx((29 / 30) ** 0.5)
     assert stored["cosine_candidates"].count() == 1
+
+
+def test_documents_with_only_a_common_word_are_not_scored(spark, stored):
+    scores = [(word, f"d{i:03}", weight) for i in range(400) for word, weight in
+              (("common", 0.001 * (i % 7 + 1)), ("rare", 0.5 + i / 1000), ("half", 0.3 - i / 2000)) if word == "common" or i % {"rare": 20, "half": 30}[word] == 0]
+    searches = ["common rare", "rare common rare", "half rare common", "common", "half nowhere", "nowhere"]
+    totals = {s: defaultdict(list) for s in searches}
+    for search, docs in totals.items():
+        for word, doc, weight in scores:
+            if word in search.split():
+                docs[doc].append(weight)
+    expected = {(s, rank, doc, len(docs[doc])) for s, docs in totals.items()
+                for rank, doc in enumerate(sorted(docs, key=lambda d: (-round(sum(docs[d]), 12), d))[:10], 1)}
+    found = tfidf.search(spark.createDataFrame(scores, "word string, file_name string, tfidf double"),
+                         spark.createDataFrame([(s,) for s in searches * 2], "search string")).collect()
+    assert {(r.search, r.rank, r.file_name, r.n_matched) for r in found} == expected and len(found) == len(expected)
+    shares = {(r["_id"], r.word): r["_share"] for r in stored["search_shares"].collect()}
+    ids = {r.search: r["_id"] for r in stored["searches"].collect()}
+    assert shares[ids["common rare"], "common"] > 0.007
