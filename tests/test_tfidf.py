@@ -3,8 +3,10 @@
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from wordloom.operators import tfidf
+from wordloom.sources.corpus import distinct_lines_by_file
 
 
 @pytest.fixture
@@ -48,3 +50,13 @@ def test_documents_with_only_a_common_word_are_not_scored(spark, stored):
     shares = {(r["_id"], r.word): r["_share"] for r in stored["search_shares"].collect()}
     ids = {r.search: r["_id"] for r in stored["searches"].collect()}
     assert shares[ids["common rare"], "common"] > 0.007
+
+
+def test_lines_of_a_file_are_counted_together(spark):
+    """Made-up lines of 40 files, stored out of order and partly twice: a file's words leave one task as counts."""
+    lines = [(40 * n + f, f"f{f}", n, "again and again") for n in range(50) for f in range(40)]
+    table = spark.createDataFrame(lines + lines[::3], "line_id long, file_name string, line_no long, line string").repartition(7)
+    counts = tfidf.word_counts_by_document(distinct_lines_by_file(table))
+    assert {tuple(r) for r in counts.collect()} == {(f"f{f}", word, n) for f in range(40) for word, n in (("again", 100), ("and", 50))}
+    tasks = distinct_lines_by_file(table).select("file_name", F.spark_partition_id().alias("task")).distinct()
+    assert tasks.count() == 40
