@@ -60,3 +60,12 @@ def test_lines_of_a_file_are_counted_together(spark):
     assert {tuple(r) for r in counts.collect()} == {(f"f{f}", word, n) for f in range(40) for word, n in (("again", 100), ("and", 50))}
     tasks = distinct_lines_by_file(table).select("file_name", F.spark_partition_id().alias("task")).distinct()
     assert tasks.count() == 40
+
+
+def test_word_frequencies_do_not_wait_for_lengths(spark, tmp_path):
+    spark.createDataFrame([("a", "x", 2), ("a", "y", 1), ("b", "x", 3), (None, "x", 1)], "file_name string, word string, n long").write.parquet(f"{tmp_path}/counts")
+    counts = tfidf.with_lengths(spark.read.parquet(f"{tmp_path}/counts"))
+    assert {tuple(r) for r in counts.collect()} == {("a", "x", 2, 3), ("a", "y", 1, 3), ("b", "x", 3, 3)}
+    frequencies = tfidf.document_frequency(counts, F.lit(2))
+    assert {(r.word, r.df) for r in frequencies.collect()} == {("x", 2), ("y", 1)}
+    assert "Join" not in frequencies._jdf.queryExecution().optimizedPlan().toString()
