@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wordloom.operators import tfidf
+from wordloom.plans import corpus
 from wordloom.sources.corpus import distinct_lines_by_file
 
 
@@ -69,3 +70,8 @@ def test_word_frequencies_do_not_wait_for_lengths(spark, tmp_path):
     frequencies = tfidf.document_frequency(counts, F.lit(2))
     assert {(r.word, r.df) for r in frequencies.collect()} == {("x", 2), ("y", 1)}
     assert "Join" not in frequencies._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_near_duplicate_files_count_lines_of_a_file_together(spark, small_dir):
+    plan = corpus.near_duplicate_files(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(file_name" in plan and "hashpartitioning(line_id" not in plan
