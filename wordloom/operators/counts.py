@@ -12,6 +12,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wordloom.functions.text import plain_tokens
 from wordloom.operators.tokens import bigrams, words
 from wordloom.session import cut_lineage
 
@@ -22,8 +23,16 @@ def word_count(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 
 def line_term_counts(lines: DataFrame, ids: Sequence[str] = ("line_id",), line_col: str = "line") -> DataFrame:
-    """Bag of words of each line: ``*ids, word, n``."""
-    return words(lines, keep=ids, line_col=line_col).groupBy(*ids, "word").agg(F.count("*").alias("n"))
+    """Bag of words of each line: ``*ids, word, n``.
+
+    Each row of ``lines`` is one line and is counted by itself: its tokens are sorted, and a word's count is the distance to the next word.
+    """
+    # Exploding an array of one element keeps Spark from sorting a line's tokens again wherever they are used.
+    tokens = lines.select(*ids, F.explode(F.array(F.array_sort(plain_tokens(F.col(line_col))))).alias("_t")).where(F.size("_t") > 0)
+    first = F.filter(F.sequence(F.lit(0), F.size("_t") - 1), lambda i: (i == 0) | (F.get("_t", i) != F.get("_t", i - 1)))
+    spans = F.arrays_zip(first.alias("at"), F.slice(F.concat(first, F.array(F.size("_t"))), 2, F.size("_t")).alias("end"))
+    return tokens.select(*ids, "_t", F.inline(spans).alias("_at", "_end")).select(
+        *ids, F.get("_t", F.col("_at")).alias("word"), (F.col("_end") - F.col("_at")).cast("long").alias("n"))
 
 
 def merge_counts(tables: Iterable[DataFrame] | DataFrame, keys: Sequence[str], value: str = "n") -> DataFrame:
