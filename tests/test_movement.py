@@ -1,12 +1,20 @@
 """Heavy jobs must move or hold little: each pair once, whole maps, a line at a time, dense rows instead of entries."""
 
-from wordloom.operators import counts
+from wordloom.operators import cooccurrence, counts, tokens
 
 
 def plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_two_slots_are_paired_once(spark):
+    lines = spark.createDataFrame([("b a -- a",)], "line string")
+    pairs = sorted(tuple(r) for r in tokens.slot_pairs(lines).collect())
+    assert pairs == [("", "a"), ("", "a"), ("", "b"), ("a", "a"), ("a", "b")]
+    found = {(r.word, r.neighbor): r.n for r in cooccurrence.cooccurrence_count(lines).collect()}
+    assert found == {("a", ""): 2, ("b", ""): 1, ("a", "a"): 2, ("a", "b"): 1, ("b", "a"): 1}
+
+
 def test_a_line_is_counted_by_itself(spark):
     bags = counts.line_term_counts(spark.createDataFrame([(1, "b a b"), (2, " "), (3, "a")], "line_id long, line string"))
     assert "Aggregate" not in plan(bags)

@@ -1,23 +1,31 @@
 """Word co-occurrence within a window of slots: counts, marginals, stripes and frequencies.
 
-The pair generator emits at most ``2 * neighbors`` rows per word occurrence from the line's
+The pair generator emits at most ``neighbors`` rows per slot from the line's
 own slot array; pairs are aggregated (with a map-side combine) before anything else, so
 later steps only see distinct (word, neighbour) keys.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.operators.counts import share_of_group, top_k_per_group
-from wordloom.operators.tokens import context_pairs, context_sizes
+from wordloom.operators.tokens import context_sizes, slot_pairs
+
 
+def cooccurrence_count(lines: DataFrame, neighbors: int = 2, line_col: str = "line", keep: Sequence[str] = ()) -> DataFrame:
+    """Sparse co-occurrence matrix ``*keep, word, neighbor, n``; empty neighbours are kept.
 
-def cooccurrence_count(lines: DataFrame, neighbors: int = 2, line_col: str = "line") -> DataFrame:
-    """Sparse co-occurrence matrix ``word, neighbor, n``; empty neighbours are kept."""
-    pairs = context_pairs(lines, neighbors, ids=(), line_col=line_col)
-    return pairs.groupBy("word", "neighbor").agg(F.count("*").alias("n"))
+    Two words see each other equally often, so each two are counted once and turned round afterwards.
+    """
+    pairs = slot_pairs(lines, neighbors, ids=keep, line_col=line_col).groupBy(*keep, "least", "greatest").agg(F.count("*").alias("n"))
+    same = F.col("least") == F.col("greatest")
+    sides = F.array(F.struct(F.col("greatest").alias("word"), F.col("least").alias("neighbor"), F.when(same, 2 * F.col("n")).otherwise(F.col("n")).alias("n")),
+                    F.when(~same & (F.col("least") != ""), F.struct(F.col("least").alias("word"), F.col("greatest").alias("neighbor"), "n")))
+    return pairs.select(*keep, F.explode(sides).alias("_side")).where("_side is not null").select(*keep, "_side.*")
 
 
 def context_totals(lines: DataFrame, neighbors: int = 2, line_col: str = "line") -> DataFrame:

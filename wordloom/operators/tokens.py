@@ -67,6 +67,18 @@ def context_pairs(lines: DataFrame, neighbors: int = 2, ids: Sequence[str] = ("l
     )
 
 
+def slot_pairs(lines: DataFrame, neighbors: int = 2, ids: Sequence[str] = (), line_col: str = "line") -> DataFrame:
+    """Each two slots of a line within ``neighbors`` once, whatever their order: ``*ids, least, greatest``.
+
+    ``least`` may be empty; two empty slots give no row.
+    """
+    slots_df = lines.select(*ids, clean_slots(F.col(line_col)).alias("_t"))
+    offsets = F.array(*[F.lit(d) for d in range(1, neighbors + 1)]).cast("array<int>")
+    pairs = slots_df.select(*ids, "_t", F.posexplode("_t").alias("_pos", "_a")).select(*ids, "_t", "_pos", "_a", F.explode(offsets).alias("_d"))
+    pairs = pairs.where(F.col("_pos") + F.col("_d") < F.size("_t")).select(*ids, "_a", F.get("_t", F.col("_pos") + F.col("_d")).alias("_b"))
+    return pairs.select(*ids, F.least("_a", "_b").alias("least"), F.greatest("_a", "_b").alias("greatest")).where("greatest <> ''")
+
+
 def context_sizes(lines: DataFrame, neighbors: int = 2, line_col: str = "line") -> DataFrame:
     """Per non-empty cleaned word occurrence, the number of neighbour slots it sees.
 
