@@ -15,6 +15,13 @@ def test_two_slots_are_paired_once(spark):
     assert found == {("a", ""): 2, ("b", ""): 1, ("a", "a"): 2, ("a", "b"): 1, ("b", "a"): 1}
 
 
+def test_stripes_are_merged_with_one_shuffle(spark):
+    stripes = spark.createDataFrame([("a", {"b": 1, "c": 2}), ("a", {"b": 3})], "word string, stripe map<string,long>")
+    merged = cooccurrence.merge_stripes(stripes)
+    assert plan(merged).count("Exchange") == 1
+    assert [(r.word, r.stripe) for r in merged.collect()] == [("a", {"b": 4, "c": 2})]
+
+
 def test_a_line_is_counted_by_itself(spark):
     bags = counts.line_term_counts(spark.createDataFrame([(1, "b a b"), (2, " "), (3, "a")], "line_id long, line string"))
     assert "Aggregate" not in plan(bags)

@@ -65,8 +65,11 @@ def explode_stripes(stripes: DataFrame, key: str = "word", stripe: str = "stripe
 
 
 def merge_stripes(stripes: DataFrame, key: str = "word", stripe: str = "stripe", item: str = "neighbor") -> DataFrame:
-    """Element-wise sum of the maps of each key; an absent item counts 0."""
-    exploded = explode_stripes(stripes, key, stripe, item, "_w")
+    """Element-wise sum of the maps of each key; an absent item counts 0.
+
+    Whole maps are brought together by key before they are taken apart, so their entries are moved once.
+    """
+    exploded = explode_stripes(stripes.repartition(key), key, stripe, item, "_w")
     return build_stripes(exploded, key, item, weight="_w", out=stripe)
 
 
