@@ -1,6 +1,8 @@
 """Heavy jobs must move or hold little: each pair once, whole maps, a line at a time, dense rows instead of entries."""
 
-from wordloom.operators import cooccurrence, counts, tokens
+import numpy as np
+
+from wordloom.operators import cooccurrence, counts, matrix, tokens
 
 
 def plan(df):
@@ -26,3 +28,14 @@ def test_a_line_is_counted_by_itself(spark):
     bags = counts.line_term_counts(spark.createDataFrame([(1, "b a b"), (2, " "), (3, "a")], "line_id long, line string"))
     assert "Aggregate" not in plan(bags)
     assert sorted(tuple(r) for r in bags.collect()) == [(1, "a", 1), (1, "b", 2), (3, "a", 1)]
+
+
+def test_products_of_a_matrix_in_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(matrix, "BLOCK_ENTRIES", 40)
+    full = np.random.RandomState(1).rand(20, 15)
+    held = matrix.BlockMatrix(spark.createDataFrame([(i, j, float(full[i, j])) for i in range(20) for j in range(15)], "row long, col long, value double"))
+    for product, size, expected in ((held.times, 15, full), (held.transposed_times, 20, full.T)):
+        dense = np.random.RandomState(2).rand(size, 3)
+        rows = product(spark.createDataFrame([(i, dense[i].tolist()) for i in range(size)], "id long, vector array<double>"), 3).collect()
+        assert np.allclose([r.vector for r in sorted(rows)], expected @ dense)
+    held.release()
