@@ -1,8 +1,9 @@
 """Heavy jobs must move or hold little: each pair once, a line at a time, dense rows instead of entries."""
 
 import numpy as np
+import pandas as pd
 
-from wordloom.operators import cooccurrence, counts, matrix, tokens
+from wordloom.operators import cooccurrence, counts, matrix, ml, tokens
 
 
 def plan(df):
@@ -38,3 +39,14 @@ def test_products_of_a_matrix_in_several_blocks(spark, monkeypatch):
         rows = product(spark.createDataFrame([(i, dense[i].tolist()) for i in range(size)], "id long, vector array<double>"), 3).collect()
         assert np.allclose([r.vector for r in sorted(rows)], expected @ dense)
     held.release()
+
+
+def test_a_word_is_compared_with_the_cells_that_it_visits():
+    vectors = np.random.RandomState(3).standard_normal((60, 4))
+    words, cells = np.array([f"w{i}" for i in range(60)]), np.arange(60) % 5
+    asked = pd.DataFrame({"word": words[:20], "vector": list(vectors[:20]), "cells": [np.array([i % 5, 4 - i % 3]) for i in range(20)]})
+    asked = asked[[a != b for a, b in asked["cells"]]]
+    found = ml._best_in_cells(asked, pd.DataFrame({"cell": cells, "known": words, "known_vector": list(vectors)}), 3)
+    for word, vector, visited in asked.itertuples(index=False):
+        expected = sorted((-(vector @ vectors[j]), words[j]) for j in range(60) if cells[j] in visited and words[j] != word)[:3]
+        assert set(found.loc[found["word"] == word, "neighbor"]) == {w for _, w in expected}
