@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wordloom.sources.corpus import document_lines, read_lines
 from wordloom.sources.records import read_delimited
-from wordloom.sources.sinks import read_text_lines, write_key_values, write_sorted_shards
+from wordloom.sources.sinks import read_text_lines, sorted_blocks, write_key_values, write_sorted_shards
 
 
 @pytest.fixture
@@ -90,3 +90,12 @@ def test_read_delimited_generic_layout(spark):
                                   "file_name string, line_no long, line string")
     rows = read_delimited(lines, [("name", 0, "text"), ("size", 1, "int")]).collect()
     assert [(r.name, r.size) for r in rows] == [("a", 7)]
+
+
+def test_few_small_blocks_hold_the_lines_of_sorted_shards(spark):
+    rows = spark.range(40_000).selectExpr("concat('word', id % 700) as w", "id as i", "concat('word', id % 700, ' ', id) as line")
+    blocks = sorted_blocks(rows, ["w"], ["w", "i"], 3).collect()
+    assert len(blocks) < 100 and sum(len(b.packed) for b in blocks) < sum(b.size for b in blocks) / 2
+    for shard in range(3):
+        ends = [(b.first, b.last) for b in sorted(blocks, key=lambda b: (b.first, b.last)) if b.shard == shard]
+        assert all(last < first for (_, last), (first, _) in zip(ends, ends[1:]))
