@@ -1,9 +1,14 @@
 """Heavy jobs must move or hold little: each pair once, a line at a time, dense rows instead of entries."""
 
+import datetime
+import tempfile
+
 import numpy as np
 import pandas as pd
 
 from wordloom.operators import cooccurrence, counts, matrix, ml, tokens
+from wordloom.plans import corpus
+from wordloom.sources import corpus as sources
 
 
 def plan(df):
@@ -50,3 +55,16 @@ def test_a_word_is_compared_with_the_cells_that_it_visits():
     for word, vector, visited in asked.itertuples(index=False):
         expected = sorted((-(vector @ vectors[j]), words[j]) for j in range(60) if cells[j] in visited and words[j] != word)[:3]
         assert set(found.loc[found["word"] == word, "neighbor"]) == {w for _, w in expected}
+
+
+def test_files_are_profiled_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(sources, "BLOCK_LINES", 2)
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    lines = [("long", 0, "a b"), ("long", 1, ""), ("long", 2, "b c"), ("long", 5, "a"), ("short", 0, "a a"), ("short", 0, "a a"), ("late", 7, "d")]
+    spark.createDataFrame([(hash((f, i)), f, i, text, datetime.datetime(2026, 1, 1 + i)) for f, i, text in lines],
+                          "line_id long, file_name string, line_no long, line string, written_at timestamp").write.parquet(f"{path}/text_lines.parquet")
+    spark.createDataFrame([("empty", "x")], "file_name string, collection string").write.parquet(f"{path}/text_files.parquet")
+    found = {r.file_name: (r.n_lines, r.n_tokens, r.n_words) for r in corpus.file_stats(spark, path).collect()}
+    assert found == {"long": (4, 5, 3), "short": (1, 2, 1), "late": (1, 1, 1), "empty": (0, 0, 0)}
+    counted = sorted((r.file_name, r.word, r.n, r.doc_len) for r in corpus.doc_term_counts(spark, path).collect())
+    assert counted == [("late", "d", 1, 1), ("long", "a", 2, 5), ("long", "b", 2, 5), ("long", "c", 1, 5), ("short", "a", 2, 2)]
