@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wordloom.operators import tfidf
 from wordloom.session import new_work_dir
-from wordloom.sources.corpus import distinct_lines
+from wordloom.sources.corpus import distinct_lines, distinct_lines_by_file
 from wordloom.sources.tables import read_table
 
 
@@ -89,7 +89,9 @@ class StoredCorpus:
         distinct_lines(text_lines).write.parquet(f"{root}/lines")
         lines = self.spark.read.parquet(f"{root}/lines")
         text_files.select("file_name").union(lines.select("file_name")).distinct().write.parquet(f"{root}/files")
-        tfidf.word_counts_by_document(lines).write.parquet(f"{root}/file_words")
+        # Without line numbers, neighbouring lines can't be counted together.
+        words = tfidf.term_counts_by_block(distinct_lines_by_file(lines)) if "line_no" in lines.columns else tfidf.word_counts_by_document(lines)
+        words.select("file_name", "word", "n").write.parquet(f"{root}/file_words")
         self.spark.read.parquet(f"{root}/file_words").groupBy("word").agg(
             F.sum("n").alias("n"), F.count("*").alias("df")).write.parquet(f"{root}/word_stats")
         self._commit(folder)
