@@ -6,8 +6,8 @@ import tempfile
 import numpy as np
 import pandas as pd
 
-from wordloom.operators import cooccurrence, counts, matrix, ml, tokens
-from wordloom.plans import corpus
+from wordloom.operators import cooccurrence, counts, matrix, ml, tfidf, tokens
+from wordloom.plans import corpus, reports
 from wordloom.sources import corpus as sources
 
 
@@ -68,3 +68,21 @@ def test_files_are_profiled_in_blocks(spark, monkeypatch):
     assert found == {"long": (4, 5, 3), "short": (1, 2, 1), "late": (1, 1, 1), "empty": (0, 0, 0)}
     counted = sorted((r.file_name, r.word, r.n, r.doc_len) for r in corpus.doc_term_counts(spark, path).collect())
     assert counted == [("late", "d", 1, 1), ("long", "a", 2, 5), ("long", "b", 2, 5), ("long", "c", 1, 5), ("short", "a", 2, 2)]
+
+
+def test_only_documents_of_several_blocks_are_added_up(spark):
+    lines = spark.createDataFrame([("a", 0, "x y"), ("a", 0, "x"), ("b", 0, "y"), ("b", 1, "y z"), ("c", 0, " ")], "file_name string, block long, line string")
+    counted = tfidf.term_counts_by_block(lines)
+    assert sorted(tuple(r) for r in counted.collect()) == [("a", "x", 2, 3), ("a", "y", 1, 3), ("b", "y", 2, 3), ("b", "z", 1, 3)]
+
+
+def test_large_files_of_a_folder_are_counted_in_pieces(spark, monkeypatch):
+    monkeypatch.setattr(reports, "WHOLE_FILE_BYTES", 10)
+    monkeypatch.setattr(reports, "BLOCK_LINES", 2)
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name, text in (("small", "a b\na\n"), ("large", "a b\nb\nc\nb a\nc\n")):
+        with open(f"{path}/{name}", "w") as file:
+            file.write(text)
+    table = reports.text_folder_tfidf_report(spark, path)
+    assert sorted((r.file_name, r.word, r.n, r.doc_len) for r in table.collect()) == [
+        ("large", "a", 2, 7), ("large", "b", 3, 7), ("large", "c", 2, 7), ("small", "a", 2, 3), ("small", "b", 1, 3)]
