@@ -2,9 +2,11 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from wordloom.llm import repeated_text, repeats, word_windows
@@ -136,3 +138,16 @@ def test_long_texts_are_hashed_in_parts(monkeypatch, units):
     assert windows(50) == whole == windows(13)
     at = np.array([3, 200, 50, 49, 51, 3])
     assert (repeats.digests_at(values, at, 12, BASES[1], 50) == Stretches(values, BASES[1]).every(12)[at]).all()
+
+
+def test_memory_for_hashing_stays_small():
+    draw = np.random.default_rng(1)
+    made = ["".join(map(chr, draw.integers(97, 123, 4_000))) for _ in range(1_000)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(1_000)), "text_hash": list(range(1_000)), "text": made})
+    tracemalloc.start()
+    try:
+        found = sum(runs.num_rows for runs in repeats.runs_of_batches(iter([batch]), repeats.byte_units, 200, 66))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found > 1_000 and peak < 80_000_000

@@ -25,9 +25,10 @@ from wordloom.sources.sinks import materialize
 WORD_BYTES = np.array([b != 32 and not 9 <= b <= 13 for b in range(256)])
 HALF = np.uint64(32)
 LOW = np.uint64(0xFFFFFFFF)
-SLICE_BYTES = 2_000_000
+#: Text hashed at once; the hashes take about 80 times as much memory.
+SLICE_BYTES = 500_000
 #: Units hashed at once: a longer text is hashed in parts that overlap by a window.
-PART_UNITS = 2_000_000
+PART_UNITS = 1_000_000
 
 Units = Callable[[list[str], int], tuple[np.ndarray, np.ndarray]]
 
@@ -101,6 +102,16 @@ def hashed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     return documents(docs, id_col, text_col).withColumn("text_hash", F.xxhash64("text"))
 
 
+def runs_of_batches(batches: Iterator[pa.RecordBatch], units: Units, window: int, gram: int) -> Iterator[pa.RecordBatch]:
+    """All runs of the texts in ``batches`` (``doc_id, text, text_hash``), with memory for a small part of the texts at a time."""
+    for part in slices(batches, SLICE_BYTES):
+        text, start, windows, key, *digests = window_runs(*units(part["text"].to_pylist(), BASES[0]), window, gram)
+        yield pa.RecordBatch.from_arrays(
+            [*(pa.array(h.view(np.int64)) for h in (key, *digests)), part["doc_id"].take(pa.array(text)),
+             part["text_hash"].take(pa.array(text)), pa.array(start.astype(np.int32)), pa.array(windows.astype(np.int32))],
+            ["key", "digest", "digest2", "doc_id", "text_hash", "start", "windows"])
+
+
 def repeated_runs(docs: DataFrame, units: Units, window: int, gram: int) -> DataFrame:
     """The runs whose anchor occurs more than once, stored as a table.
 
@@ -110,12 +121,7 @@ def repeated_runs(docs: DataFrame, units: Units, window: int, gram: int) -> Data
     shares never meets in one task.
     """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, SLICE_BYTES):
-            text, start, windows, key, *digests = window_runs(*units(part["text"].to_pylist(), BASES[0]), window, gram)
-            yield pa.RecordBatch.from_arrays(
-                [*(pa.array(h.view(np.int64)) for h in (key, *digests)), part["doc_id"].take(pa.array(text)),
-                 part["text_hash"].take(pa.array(text)), pa.array(start.astype(np.int32)), pa.array(windows.astype(np.int32))],
-                ["key", "digest", "digest2", "doc_id", "text_hash", "start", "windows"])
+        return runs_of_batches(batches, units, window, gram)
 
     runs = docs.mapInArrow(find, "key long, digest long, digest2 long, doc_id long, text_hash long, start int, windows int")
     # Each total is stored before it is joined back: Spark can then split a join at a frequent anchor.

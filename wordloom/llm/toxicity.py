@@ -20,6 +20,8 @@ WORD_BYTES = np.array([chr(b).isalnum() or b > 127 for b in range(256)])
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 #: Most labelled rows that a model is fitted on.
 SAMPLE_ROWS = 12_000
+#: Text turned into features at once.
+SLICE_BYTES = 500_000
 
 
 @dataclass(frozen=True)
@@ -90,7 +92,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     texts = documents(docs, id_col, text_col).join(F.broadcast(drawn), F.col("doc_id") == F.col("id"))
 
     def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, 2_000_000):
+        for part in slices(batches, SLICE_BYTES):
             row, column = features(part["text"].to_pylist())
             pairs = np.unique((row << COLUMN_BITS) + column)
             cuts = np.searchsorted(pairs >> COLUMN_BITS, np.arange(part.num_rows + 1))
@@ -123,7 +125,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
             start = 0
             while start < len(texts):
                 stop, size = start, 0
-                while stop < len(texts) and (stop == start or size < 2_000_000):
+                while stop < len(texts) and (stop == start or size < SLICE_BYTES):
                     size += len(texts.iloc[stop])
                     stop += 1
                 row, column = features(texts.iloc[start:stop].tolist())
