@@ -5,6 +5,7 @@ import tempfile
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
 from wordloom.operators import cooccurrence, counts, matrix, ml, tfidf, tokens
 from wordloom.plans import corpus, reports
@@ -86,3 +87,21 @@ def test_large_files_of_a_folder_are_counted_in_pieces(spark, monkeypatch):
     table = reports.text_folder_tfidf_report(spark, path)
     assert sorted((r.file_name, r.word, r.n, r.doc_len) for r in table.collect()) == [
         ("large", "a", 2, 7), ("large", "b", 3, 7), ("large", "c", 2, 7), ("small", "a", 2, 3), ("small", "b", 1, 3)]
+
+
+def test_a_model_can_learn_from_words_summed_up_per_label(spark):
+    labels = spark.createDataFrame([("f", "x"), ("g", "y"), ("h", "y"), ("i", None)], "file_name string, collection string")
+    words = spark.createDataFrame([("f", "a"), ("f", "a"), ("g", "a"), ("g", "b"), ("h", "b"), ("i", "c")], "file_name string, word string")
+    summed = words.join(labels.where("collection is not null"), "file_name").groupBy("collection", "word").agg(F.count("*").alias("n"))
+    by_file, by_label = (sorted(ml.naive_bayes_model(labels, w).collect()) for w in (words, summed))
+    assert by_file == by_label and len(by_label) == 4
+
+
+def test_words_are_not_copied_for_every_label(spark):
+    model = spark.createDataFrame([(label, w, -1.0, x) for label, w, x in (("x", "a", -1.0), ("x", "b", -3.0), ("y", "a", -2.0), ("y", "b", -2.0))],
+                                  "collection string, word string, log_prior double, log_likelihood double")
+    words = spark.createDataFrame([("f", "a", 1), ("g", "b", 2), ("h", "a", 1), ("h", "b", 1), ("h", "new", 5)], "file_name string, word string, n long")
+    docs = spark.createDataFrame([(f,) for f in "fghi"], "file_name string")
+    predicted = ml.naive_bayes_predict(model, docs, words)
+    assert "Generate" not in plan(predicted) and "Window" not in plan(predicted)
+    assert sorted(tuple(r) for r in predicted.collect()) == [("f", "x", -2.0), ("g", "y", -5.0), ("h", "x", -5.0), ("i", "x", -1.0)]

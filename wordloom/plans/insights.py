@@ -33,11 +33,11 @@ def naive_bayes_cross_validation(spark: SparkSession, data_dir: str, out_dir: st
     second = F.floor(F.unix_micros("modified_at") / F.lit(1_000_000))
     labelled = materialize(corpus.catalogue(spark, data_dir).where(F.col("collection").isNotNull()).select(
         "file_name", "collection", F.pmod(second, F.lit(folds)).cast("int").alias("fold")), "labelled_files")
-    words = materialize(corpus.file_word_counts(spark, data_dir).join(labelled.select("file_name", "fold"), "file_name"),
-                        "labelled_file_words")
+    words = materialize(corpus.file_word_counts(spark, data_dir).join(labelled, "file_name"), "labelled_file_words")
+    summed = materialize(words.groupBy("collection", "fold", "word").agg(F.sum("n").alias("n")), "labelled_word_counts")
     predicted = None
     for fold in range(folds):
-        model = materialize(ml.naive_bayes_model(labelled.where(F.col("fold") != fold), words.where(F.col("fold") != fold)),
+        model = materialize(ml.naive_bayes_model(labelled.where(F.col("fold") != fold), summed.where(F.col("fold") != fold)),
                             "fold_model")
         part = ml.naive_bayes_predict(model, labelled.where(F.col("fold") == fold), words.where(F.col("fold") == fold))
         predicted = part if predicted is None else predicted.unionByName(part)
