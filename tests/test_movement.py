@@ -105,3 +105,13 @@ def test_words_are_not_copied_for_every_label(spark):
     predicted = ml.naive_bayes_predict(model, docs, words)
     assert "Generate" not in plan(predicted) and "Window" not in plan(predicted)
     assert sorted(tuple(r) for r in predicted.collect()) == [("f", "x", -2.0), ("g", "y", -5.0), ("h", "x", -5.0), ("i", "x", -1.0)]
+
+
+def test_words_are_summed_before_they_are_copied_for_every_topic(spark, monkeypatch):
+    plans, store = [], ml.materialize
+    monkeypatch.setattr(ml, "materialize", lambda df, purpose: plans.append(plan(df)) or store(df, purpose))
+    words = spark.createDataFrame([("f", "a", 3), ("f", "b", 1), ("g", "b", 4)], "file_name string, word string, n long")
+    mixtures = spark.createDataFrame([("f", [1.0, 0.0]), ("g", [0.25, 0.75])], "file_name string, topics array<double>")
+    found = sorted(tuple(r) for r in ml.topic_words(words, mixtures, 1).collect())
+    assert found == [(0, 1, "a", 0.6), (1, 1, "b", 1.0)]
+    assert plans[0].rindex("Generate") < plans[0].index("HashAggregate")
